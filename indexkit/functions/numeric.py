@@ -28,12 +28,16 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+# ASCII whitespace removed by strip_whitespace: space, tab, LF, CR, VT, FF.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing whitespace, tabs included.
 
-    Spark's ``trim`` removes spaces only.
+    Spark's one-argument ``trim`` removes spaces only.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_plain_decimal(c: Column | str) -> Column:

@@ -308,3 +308,23 @@ def run_time(spark: SparkSession) -> datetime:
     (ISO text) or ``DEFAULT_RUN_TIME``."""
     v = spark.conf.get("indexkit.run_time", None)
     return datetime.fromisoformat(v) if v else DEFAULT_RUN_TIME
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under a folder this run owns and read it back.
+
+    Cuts the lineage so later branches read the stored rows instead of
+    recomputing them.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer partitions
+    than the cluster has cores, as a single large file does; an input that
+    is already split is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
