@@ -37,14 +37,22 @@ class Tables:
 
 
 def total_volume(shipping_stats: DataFrame) -> DataFrame:
-    """The all-cargo series per corridor: corridor, year, volume (double).
-
-    cargo_type must be exactly 'total'; case and spaces matter.
+    """The all-cargo series per corridor: corridor, year, volume (double),
+    volume_mt, vessel_count.
+
+    cargo_type must be exactly 'total'; case and spaces matter. The stored
+    table declares (year, cargo_type, route) unique, but an older load may
+    have left repeats; one row per corridor and year is kept, the latest
+    loaded (then the greater volume, vessel count and source), computed as
+    a partial aggregate before the shuffle.
     """
-    return shipping_stats.where(
-        (F.col("cargo_type") == TOTAL_CARGO) & F.col("route").isNotNull()
-    ).select(
-        F.col("route").alias("corridor"),
+    rows = shipping_stats.where((F.col("cargo_type") == TOTAL_CARGO) & F.col("route").isNotNull())
+    best = F.max(F.struct("loaded_at", "volume_mt", "vessel_count", "source")).alias("_w")
+    one = rows.groupBy(F.col("route").alias("corridor"), "year").agg(best)
+    return one.select(
+        "corridor",
         "year",
-        F.col("volume_mt").cast("double").alias("volume"),
+        F.col("_w.volume_mt").cast("double").alias("volume"),
+        F.col("_w.volume_mt").alias("volume_mt"),
+        F.col("_w.vessel_count").alias("vessel_count"),
     )

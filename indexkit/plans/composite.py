@@ -69,6 +69,7 @@ def trade_index_frame(shipping_stats: DataFrame, entities: DataFrame, window: tu
     window, or 0.5 in each window year for a corridor without any."""
     first, last = window
     rows = total_volume(shipping_stats).where(F.col("year").between(first, last))
+    # one row per corridor and year: period grain, so a window is cheap
     z = zscore(rows, "volume", "z", by=["corridor"])
     present = z.select("corridor", "year", sigmoid(F.col("z")).alias("trade_index"))
     return present.unionByName(_neutral_rows(entities, rows, "trade_index", window))

@@ -14,7 +14,7 @@ from indexkit.functions.labels import band, pair_label
 from indexkit.operators.series import endpoints, peak
 from indexkit.operators.stats import correlation, correlation_matrix, trend_grid
 from indexkit.operators.upsert import check_constraints
-from indexkit.plans.common import TOTAL_CARGO, WINDOW, Tables, total_volume
+from indexkit.plans.common import WINDOW, Tables, total_volume
 from indexkit.plans.composite import SUBINDICES, scores_from_tables
 from indexkit.plans.ice import annual_complete, extent_trend
 from indexkit.plans.routes import route_pairs_frame, top_pairs
@@ -65,8 +65,8 @@ def dashboard_main(spark: SparkSession, tables_dir: str) -> DataFrame:
     sept = t.ice_extent.where(F.col("month") == 9).select(
         F.col("region").alias("corridor"), "year", F.col("extent_mkm2").alias("ice_extent_mkm2"), F.col("anomaly_mkm2").alias("ice_anomaly")
     )
-    ship = t.shipping_stats.where(F.col("cargo_type") == TOTAL_CARGO).select(
-        F.col("route").alias("corridor"), "year", F.col("volume_mt").alias("shipping_volume_mt"), "vessel_count"
+    ship = total_volume(t.shipping_stats).select(
+        "corridor", "year", F.col("volume_mt").alias("shipping_volume_mt"), "vessel_count"
     )
     # the filters sit below the outer joins, so unmatched score rows survive
     j = s.join(sept, ["corridor", "year"], "left").join(ship, ["corridor", "year"], "left")

@@ -12,10 +12,11 @@ series AS (
     FROM clean c LEFT JOIN baseline b USING (region, month)
 ),
 winners AS (
-    SELECT year, month, region,
-           arg_max(extent_mkm2, (file_modified, file_name, line_no)) AS extent_mkm2,
-           arg_max(anomaly_mkm2, (file_modified, file_name, line_no)) AS anomaly_mkm2,
-           arg_max(file_name, (file_modified, file_name, line_no)) AS file_name,
-           arg_max(line_no, (file_modified, file_name, line_no)) AS line_no
-    FROM series GROUP BY year, month, region
+    SELECT year, month, region, w.extent_mkm2, w.anomaly_mkm2, w.file_name, w.line_no
+    FROM (
+        SELECT year, month, region,
+               arg_max({'extent_mkm2': extent_mkm2, 'anomaly_mkm2': anomaly_mkm2, 'file_name': file_name, 'line_no': line_no},
+                       (file_modified, file_name, line_no)) AS w
+        FROM series GROUP BY year, month, region
+    )
 )

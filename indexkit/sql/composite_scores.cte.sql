@@ -1,4 +1,5 @@
 -- Composite scores per corridor and window year (2014..2024), unrounded.
+{{total_volume}},
 ents AS (
     SELECT DISTINCT corridor FROM (
         SELECT region AS corridor FROM ice_extent
@@ -23,9 +24,7 @@ ice_i AS (
     WHERE NOT EXISTS (SELECT 1 FROM ice_y i WHERE i.corridor = e.corridor)
 ),
 tr AS (
-    SELECT route AS corridor, year, CAST(volume_mt AS DOUBLE) AS v
-    FROM shipping_stats
-    WHERE cargo_type = 'total' AND route IS NOT NULL AND year BETWEEN 2014 AND 2024
+    SELECT corridor, year, volume AS v FROM total_rows WHERE year BETWEEN 2014 AND 2024
 ),
 tr_s AS (
     SELECT *, avg(v) OVER (PARTITION BY corridor) AS m, stddev_pop(v) OVER (PARTITION BY corridor) AS sd FROM tr
