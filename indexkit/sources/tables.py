@@ -9,6 +9,7 @@ Replacing a table never overwrites the folder it is being read from.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -35,8 +36,29 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("DECIMAL("):
+        p, s = name[len("DECIMAL("):-1].split(",")
+        return T.DecimalType(int(p), int(s))
+    return _TYPES[name]
+
+
+def _schema(columns: str) -> T.StructType:
+    """A schema from ``"name TYPE, name TYPE"`` with the types above."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", columns):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _type(typ), True))
+    return T.StructType(fields)
 
 
 ICE_LINES = TableSpec(
