@@ -43,11 +43,11 @@ def total_volume(shipping_stats: DataFrame) -> DataFrame:
     cargo_type must be exactly 'total'; case and spaces matter. The stored
     table declares (year, cargo_type, route) unique, but an older load may
     have left repeats; one row per corridor and year is kept, the latest
-    loaded (then the greater volume, vessel count and source), computed as
+    loaded (then the greater volume and vessel count), computed as
     a partial aggregate before the shuffle.
     """
     rows = shipping_stats.where((F.col("cargo_type") == TOTAL_CARGO) & F.col("route").isNotNull())
-    best = F.max(F.struct("loaded_at", "volume_mt", "vessel_count", "source")).alias("_w")
+    best = F.max(F.struct("loaded_at", "volume_mt", "vessel_count")).alias("_w")
     one = rows.groupBy(F.col("route").alias("corridor"), "year").agg(best)
     return one.select(
         "corridor",

@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexkit.functions.numeric import clip, sigmoid, weighted_sum
 from indexkit.operators.alternatives import saving_summary
-from indexkit.operators.scaling import impute_median, minmax_scale, minmax_scale_zero, zscore
+from indexkit.operators.scaling import impute_median, minmax_scale, minmax_scale_zero, neutral_if_empty, zscore
 from indexkit.operators.series import period_spine
 from indexkit.plans.common import CANDIDATE, ROUTE_GROUP, WINDOW, Tables, total_volume
 from indexkit.sources.tables import DEFAULT_WEIGHTS
@@ -53,26 +53,15 @@ def _neutral_rows(entities: DataFrame, covered: DataFrame, col: str, window: tup
 def ice_index_frame(ice_extent: DataFrame, entities: DataFrame, window: tuple[int, int] = WINDOW) -> DataFrame:
     """corridor, year, ice_index: one row per year with ice rows, or 0.5 in
     each window year for a corridor without any."""
-    first, last = window
-    yearly = (
-        ice_extent.where(F.col("year").between(first, last) & F.col("region").isNotNull())
-        .groupBy(F.col("region").alias("corridor"), "year")
-        .agg(F.avg(F.col("extent_mkm2").cast("double")).alias("x"))
-    )
-    scaled = minmax_scale(yearly, "x", "ice_index", by=["corridor"], constant=NEUTRAL, invert=True)
-    present = scaled.select("corridor", "year", "ice_index")
-    return present.unionByName(_neutral_rows(entities, yearly, "ice_index", window))
+    present = _ice_rows(ice_extent, window)
+    return present.unionByName(_neutral_rows(entities, present, "ice_index", window))
 
 
 def trade_index_frame(shipping_stats: DataFrame, entities: DataFrame, window: tuple[int, int] = WINDOW) -> DataFrame:
     """corridor, year, trade_index: one row per total-cargo row in the
     window, or 0.5 in each window year for a corridor without any."""
-    first, last = window
-    rows = total_volume(shipping_stats).where(F.col("year").between(first, last))
-    # one row per corridor and year: period grain, so a window is cheap
-    z = zscore(rows, "volume", "z", by=["corridor"])
-    present = z.select("corridor", "year", sigmoid(F.col("z")).alias("trade_index"))
-    return present.unionByName(_neutral_rows(entities, rows, "trade_index", window))
+    present = _trade_rows(shipping_stats, window)
+    return present.unionByName(_neutral_rows(entities, present, "trade_index", window))
 
 
 def route_index_frame(route_economics: DataFrame, entities: DataFrame, window: tuple[int, int] = WINDOW) -> DataFrame:
@@ -100,6 +89,33 @@ def geo_risk_frame(sanction_counts: DataFrame, window: tuple[int, int] = WINDOW)
     return minmax_scale_zero(rows, "packages", "geo_risk", by=[], invert=True)
 
 
+def _ice_rows(ice_extent: DataFrame, window: tuple[int, int]) -> DataFrame:
+    """corridor, year, ice_index for corridor years with ice rows."""
+    first, last = window
+    yearly = (
+        ice_extent.where(F.col("year").between(first, last) & F.col("region").isNotNull())
+        .groupBy(F.col("region").alias("corridor"), "year")
+        .agg(F.avg(F.col("extent_mkm2").cast("double")).alias("x"))
+    )
+    scaled = minmax_scale(yearly, "x", "ice_index", by=["corridor"], constant=NEUTRAL, invert=True)
+    return scaled.select("corridor", "year", "ice_index")
+
+
+def _trade_rows(shipping_stats: DataFrame, window: tuple[int, int]) -> DataFrame:
+    """corridor, year, trade_index for total-cargo rows in the window."""
+    first, last = window
+    rows = total_volume(shipping_stats).where(F.col("year").between(first, last))
+    # one row per corridor and year: period grain, so a window is cheap
+    z = zscore(rows, "volume", "z", by=["corridor"])
+    return z.select("corridor", "year", sigmoid(F.col("z")).alias("trade_index"))
+
+
+def _route_values(route_economics: DataFrame) -> DataFrame:
+    """corridor, route_index for corridors with route rows."""
+    summary = saving_summary(route_economics, ROUTE_GROUP, by=["corridor"], candidate=CANDIDATE)
+    return summary.select("corridor", sigmoid(F.col("mean_saving_pct"), 25.0, 15.0).alias("route_index"))
+
+
 def composite_scores(
     ice_extent: DataFrame,
     shipping_stats: DataFrame,
@@ -115,6 +131,10 @@ def composite_scores(
 
     ``entities`` restricts scoring to given corridors (default: all codes in
     the three tables); a corridor's rows do not depend on the others.
+
+    The spine of corridors and years is built once; each sub-index joins it
+    with a marker column, and one window per corridor then turns "no input
+    rows at all" into 0.5 and fills the remaining gaps with the median.
     """
     if entities is None:
         entities = corridors(ice_extent, shipping_stats, route_economics)
@@ -125,14 +145,26 @@ def composite_scores(
         route_economics = route_economics.join(entities, "corridor", "left_semi")
     spine = period_spine(entities, *window)
     geo = geo_risk_frame(sanction_counts, window).select("year", "geo_risk")
+    ice = _ice_rows(ice_extent, window).withColumn("_ice", F.lit(1))
+    trade = _trade_rows(shipping_stats, window).withColumn("_trade", F.lit(1))
+    route = _route_values(route_economics).withColumn("_route", F.lit(1))
     aligned = (
-        spine.join(ice_index_frame(ice_extent, entities, window), ["corridor", "year"], "left")
-        .join(trade_index_frame(shipping_stats, entities, window), ["corridor", "year"], "left")
-        .join(route_index_frame(route_economics, entities, window), ["corridor", "year"], "left")
+        spine.join(ice, ["corridor", "year"], "left")
+        .join(trade, ["corridor", "year"], "left")
+        .join(route, "corridor", "left")
         # at most one row per window year: a size bound, so broadcast it
         .join(F.broadcast(geo), "year", "left")
     )
-    filled = impute_median(aligned, SUBINDICES, by=["corridor"])
+    w = Window.partitionBy("corridor")
+    neutral = aligned.select(
+        "corridor",
+        "year",
+        neutral_if_empty(F.col("ice_index"), F.count("_ice").over(w) > 0, NEUTRAL).alias("ice_index"),
+        neutral_if_empty(F.col("trade_index"), F.count("_trade").over(w) > 0, NEUTRAL).alias("trade_index"),
+        neutral_if_empty(F.col("route_index"), F.col("_route").isNotNull(), NEUTRAL).alias("route_index"),
+        "geo_risk",
+    )
+    filled = impute_median(neutral, SUBINDICES, by=["corridor"])
     score = clip(
         weighted_sum(
             [
