@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexkit.functions.labels import band, pair_label
-from indexkit.operators.series import endpoints, peak
 from indexkit.operators.stats import correlation, correlation_matrix, trend_grid
 from indexkit.operators.upsert import check_constraints
 from indexkit.plans.common import WINDOW, Tables, total_volume
@@ -28,11 +27,20 @@ COMPONENTS = [("ice", "ice_index"), ("trade", "trade_index"), ("route", "route_i
 
 
 def endpoints_and_peak(scores: DataFrame) -> DataFrame:
-    """First, last and peak score per corridor, each with its year."""
-    e = endpoints(scores, "score", by=["corridor"])
-    p = peak(scores, "score", by=["corridor"])
-    return e.join(p, "corridor").select(
-        "corridor", "first_year", "first_score", "last_year", "last_score", "peak_year", "peak_score"
+    """First, last and peak score per corridor, each with its year, in one
+    aggregation. The peak is the greatest non-NULL score; the earliest year
+    wins a tie."""
+    pt = F.struct(F.col("year").alias("p"), F.col("score").alias("v"))
+    pk = F.when(F.col("score").isNotNull(), F.struct(F.col("score").alias("v"), (-F.col("year")).alias("np")))
+    g = scores.groupBy("corridor").agg(F.min(pt).alias("_f"), F.max(pt).alias("_l"), F.max(pk).alias("_pk"))
+    return g.select(
+        "corridor",
+        F.col("_f.p").alias("first_year"),
+        F.col("_f.v").alias("first_score"),
+        F.col("_l.p").alias("last_year"),
+        F.col("_l.v").alias("last_score"),
+        (-F.col("_pk.np")).cast("int").alias("peak_year"),
+        F.col("_pk.v").alias("peak_score"),
     )
 
 
@@ -46,14 +54,19 @@ def panel(t: Tables, scores: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _metric(corridor: Column, metric: str, rank: Column | int, label: Column | None, value: Column) -> list[Column]:
-    return [
-        corridor.alias("corridor"),
+def _metric(metric: str, rank: Column | int, label: Column | None, value: Column) -> Column:
+    """One (metric, rank, label, value) row of the findings."""
+    return F.struct(
         F.lit(metric).alias("metric"),
         (rank if isinstance(rank, Column) else F.lit(rank)).cast("int").alias("rank"),
         (label if label is not None else F.lit(None)).cast("string").alias("label"),
         value.cast("double").alias("value"),
-    ]
+    )
+
+
+def _metric_rows(df: DataFrame, corridor: Column, metrics: list[Column]) -> DataFrame:
+    """Several metric rows per input row, from one pass over ``df``."""
+    return df.select(corridor.alias("corridor"), F.inline(F.array(*metrics)))
 
 
 # ------------------------------------------------------------------ jobs
@@ -149,14 +162,26 @@ def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ends = endpoints_and_peak(scores_from_tables(t))
     c = F.col("corridor")
     parts = [
-        trend.select(*_metric(F.col("region"), "ice_trend_per_decade", 1, None, F.col("per_decade"))),
-        vol.select(*_metric(c, "volume_first", 1, F.col("first_year"), F.col("first_volume"))),
-        vol.select(*_metric(c, "volume_last", 1, F.col("last_year"), F.col("last_volume"))),
-        vol.select(*_metric(c, "volume_cagr", 1, None, F.col("cagr_pct"))),
-        top.select(*_metric(c, "top_route", F.col("rank"), pair_label("origin_port", "dest_port"), F.col("saving_pct"))),
-        ends.select(*_metric(c, "score_first", 1, F.col("first_year"), F.col("first_score"))),
-        ends.select(*_metric(c, "score_last", 1, F.col("last_year"), F.col("last_score"))),
-        ends.select(*_metric(c, "score_peak", 1, F.col("peak_year"), F.col("peak_score"))),
+        _metric_rows(trend, F.col("region"), [_metric("ice_trend_per_decade", 1, None, F.col("per_decade"))]),
+        _metric_rows(
+            vol,
+            c,
+            [
+                _metric("volume_first", 1, F.col("first_year"), F.col("first_volume")),
+                _metric("volume_last", 1, F.col("last_year"), F.col("last_volume")),
+                _metric("volume_cagr", 1, None, F.col("cagr_pct")),
+            ],
+        ),
+        _metric_rows(top, c, [_metric("top_route", F.col("rank"), pair_label("origin_port", "dest_port"), F.col("saving_pct"))]),
+        _metric_rows(
+            ends,
+            c,
+            [
+                _metric("score_first", 1, F.col("first_year"), F.col("first_score")),
+                _metric("score_last", 1, F.col("last_year"), F.col("last_score")),
+                _metric("score_peak", 1, F.col("peak_year"), F.col("peak_score")),
+            ],
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:
