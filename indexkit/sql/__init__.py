@@ -20,7 +20,7 @@ def _expand(text: str, parts: dict[str, str], depth: int = 0) -> str:
     return _INCLUDE.sub(lambda m: _expand(parts[m.group(1)], parts, depth + 1).strip(), text)
 
 
-def oracle_queries() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     """Query name -> SQL text, for every query that has a SQL statement."""
     files = {f.name: f.read_text(encoding="utf-8") for f in resources.files(__name__).iterdir() if f.name.endswith(".sql")}
     parts = {n[: -len(".cte.sql")]: t for n, t in files.items() if n.endswith(".cte.sql")}

@@ -19,6 +19,9 @@ T0 = datetime(2024, 1, 1)
 
 
 def ice_files():
+    """Three deliveries of two regions and two months; values are made up
+    for the test, with overlapping years so later deliveries revise
+    earlier ones."""
     files = {}
     for k, (delivery, years) in enumerate([("d1", range(1980, 1990)), ("d2", range(1985, 2000)), ("d3", range(1995, 2012))]):
         for region in ("R1", "R2"):
