@@ -261,15 +261,30 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, path: str, version: str | None = None) -> str:
+def write_version(df: DataFrame, path: str, version: str | None = None, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new committed version of the table at ``path``.
 
-    Returns the version's folder. Writing the same explicit ``version`` again
-    replaces that version, which makes a replayed write idempotent.
+    Returns the version's folder. Nothing existing is removed. A given
+    ``version`` that is already committed is returned as it is, which makes
+    a replayed write (after a restart) idempotent; a half-written folder of
+    that version is left alone and the rows go to a sibling folder that
+    sorts after it and before the next version.
     """
-    version = version or new_version_id()
-    out = f"{path.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(out)
+    base = path.rstrip("/")
+    if version is None:
+        version = new_version_id()
+    else:
+        done = [n for n in committed_versions(df.sparkSession, base) if n == f"version={version}" or n.startswith(f"version={version}-")]
+        if done:
+            return f"{base}/{done[-1]}"
+        p, fs = _fs(df.sparkSession, f"{base}/version={version}")
+        if fs.exists(p):
+            version = f"{version}-{uuid.uuid4().hex[:8]}"
+    out = f"{base}/version={version}"
+    writer = df.write.mode("errorifexists")
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.format(fmt).save(out)
     return out
 
 
@@ -298,9 +313,11 @@ def replace_table(df: DataFrame, path: str, spec: TableSpec | None = None) -> Da
     return read_version(spark, out, spec)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export rows as CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str) -> str:
+    """Export rows as CSV with a header and no index column, as a new
+    version under ``path``; the newest committed version replaces earlier
+    exports for readers. Returns the version's folder."""
+    return write_version(df, path, fmt="csv", header=True)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -333,13 +350,16 @@ def run_time(spark: SparkSession) -> datetime:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under a folder this run owns and read it back.
+    """Write ``df`` as Parquet into a new folder under ``path`` and read it
+    back.
 
     Cuts the lineage so later branches read the stored rows instead of
-    recomputing them.
+    recomputing them. Each call writes a fresh folder, so nothing earlier
+    is touched.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = f"{path.rstrip('/')}/{new_version_id()}"
+    df.write.mode("errorifexists").parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
 def spread(df: DataFrame) -> DataFrame:
