@@ -161,3 +161,18 @@ def test_metrics_store_replaces_and_adds_weights(spark, tmp_path):
         monthly = [r for r in rows if r["month"] == 6][0]
         assert monthly["w_geo"] == Decimal("0.200")
     assert metrics_rows(scores, NOW).columns == CORRIDOR_METRICS.columns
+
+
+def test_replayed_version_is_reused(spark, tmp_path):
+    from indexkit.sources.tables import committed_versions
+
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1,)], "a int")
+    first = write_version(df, path, "000000000001")
+    assert write_version(spark.createDataFrame([(2,)], "a int"), path, "000000000001") == first
+    # a half-written folder of a version is left alone; the rows go beside it
+    os.makedirs(f"{path}/version=000000000002")
+    second = write_version(df, path, "000000000002")
+    assert second.startswith(f"{path}/version=000000000002-")
+    assert committed_versions(spark, path) == ["version=000000000001", second.rsplit("/", 1)[1]]
+    assert os.path.isdir(f"{path}/version=000000000002")

@@ -90,3 +90,20 @@ def test_shipping_stream_equals_batch_with_late_reports(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert sorted_rows(table.current_table()) == sorted_rows(batch)
+
+
+def test_replayed_ice_batch_counts_once(spark, tmp_path):
+    from indexkit.streaming.ice_stream import IceStreamState
+
+    files = ice_files()
+    target = spark.createDataFrame([], ICE_EXTENT.schema)
+    rows = [(f, i + 1, line, ts) for f, (lines, ts) in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, ICE_LINES.schema)
+    once = IceStreamState(spark, str(tmp_path / "a"), target)
+    once.apply(lines, 0, NOW)
+    replayed = IceStreamState(spark, str(tmp_path / "b"), target)
+    replayed.apply(lines, 0, NOW)
+    replayed.apply(lines, 0, NOW)
+    assert sorted_rows(replayed.current_table()) == sorted_rows(once.current_table())
+    base = spark.read.parquet(f"{tmp_path}/b/baseline/version=000000000000")
+    assert base.agg({"n": "sum"}).collect()[0][0] == spark.read.parquet(f"{tmp_path}/a/baseline/version=000000000000").agg({"n": "sum"}).collect()[0][0]
