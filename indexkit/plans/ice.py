@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexkit.functions.labels import month_name
-from indexkit.operators.series import assign_periods, complete_period_means, first_rows, seasonal_anomaly, seasonal_baseline
+from indexkit.operators.series import assign_periods, complete_period_means, first_rows, period_counts, seasonal_anomaly, seasonal_baseline
 from indexkit.operators.stats import coverage, describe, linear_trend, trend_grid, trend_values
 from indexkit.plans.common import BASE_YEARS, SEASON_PERIODS, Tables
 
@@ -69,7 +69,7 @@ def ice_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ice_complete_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each region year has exactly twelve monthly rows."""
-    c = _ice(spark, tables_dir).groupBy("region", "year").agg(F.count("month").alias("months"))
+    c = period_counts(_ice(spark, tables_dir), by=["region"])
     return c.withColumn("complete", F.col("months") == 12)
 
 

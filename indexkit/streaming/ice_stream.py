@@ -46,7 +46,7 @@ class IceStreamState:
         self.path = state_path.rstrip("/")
         self.initial_target = initial_target
 
-    def _read(self, name: str, before: str, empty_schema: str | None = None) -> DataFrame | None:
+    def _read(self, name: str, before: str) -> DataFrame | None:
         v = latest_version(self.spark, f"{self.path}/{name}", before=before)
         if v is not None:
             return self.spark.read.parquet(v)

@@ -9,11 +9,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from indexkit.plans.ingest import batch_series, batch_winners, load_ice, upsert_ice
+from indexkit.plans.ingest import batch_series, load_ice, upsert_ice
 from indexkit.plans.shipping import latest_reports, upsert_shipping
 from indexkit.plans.store import metrics_rows, store_metrics
 from indexkit.sources import ice_lines as il
-from indexkit.sources.tables import CORRIDOR_METRICS, ICE_EXTENT, ICE_LINES, SHIPPING_REPORTS, SHIPPING_STATS, write_version
+from indexkit.sources.tables import CORRIDOR_METRICS, ICE_EXTENT, ICE_LINES, SHIPPING_REPORTS, SHIPPING_STATS, conform, write_version
 
 T0 = datetime(2024, 1, 1)
 NOW = datetime(2025, 1, 1)
@@ -176,3 +176,11 @@ def test_replayed_version_is_reused(spark, tmp_path):
     assert second.startswith(f"{path}/version=000000000002-")
     assert committed_versions(spark, path) == ["version=000000000001", second.rsplit("/", 1)[1]]
     assert os.path.isdir(f"{path}/version=000000000002")
+
+
+def test_conform_fills_defaults_and_rounds(spark):
+    df = spark.createDataFrame([("C1", 2020, 0.12345, None)], "corridor string, year int, ice_index double, score double")
+    r = conform(df, CORRIDOR_METRICS, NOW).collect()[0]
+    assert r["ice_index"] == Decimal("0.1235") and r["score"] is None
+    assert (r["w_ice"], r["w_trade"], r["w_route"], r["w_geo"]) == (Decimal("0.300"), Decimal("0.250"), Decimal("0.250"), Decimal("0.200"))
+    assert r["calculated_at"] == NOW and r["month"] is None

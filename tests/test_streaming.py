@@ -4,7 +4,6 @@ restart and with reports arriving late."""
 from __future__ import annotations
 
 import os
-import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 
