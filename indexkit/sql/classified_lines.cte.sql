@@ -25,9 +25,9 @@ named AS (
     FROM heads
 ),
 located AS (
-    SELECT file_name, region, month, header_line, names, len(names) AS header_fields,
-           list_filter(range(1, len(names) + 1), lambda i: contains(names[i], 'year'))[1] AS year_pos,
-           list_filter(range(1, len(names) + 1), lambda i: contains(names[i], 'extent'))[1] AS extent_pos
+    SELECT file_name, region, month, header_line, names, CAST(len(names) AS INT) AS header_fields,
+           CAST(list_filter(range(1, len(names) + 1), lambda i: contains(names[i], 'year'))[1] AS INT) AS year_pos,
+           CAST(list_filter(range(1, len(names) + 1), lambda i: contains(names[i], 'extent'))[1] AS INT) AS extent_pos
     FROM named
 ),
 fielded AS (

@@ -35,7 +35,13 @@ def test_upsert_laws(spark, target, updates, null_match):
     out = once.collect()
     for (y, k), v in keys.items():
         hits = [r for r in out if r["y"] == y and r["k"] == k]
-        assert hits and all(r["v"] == v for r in hits)
+        if k is None and not null_match:
+            # a NULL key part never matches: the update is inserted beside
+            # the target's rows, which stay as they were
+            assert sum(1 for r in hits if r["v"] == v) >= 1
+            assert len(hits) == 1 + sum(1 for (ty, tk), _, _ in target if ty == y and tk is None)
+        else:
+            assert hits and all(r["v"] == v for r in hits)
     untouched = [((y, k), v, w) for (y, k), v, w in target if (y, k) not in keys or (k is None and not null_match)]
     assert len(out) >= len(untouched)
 
