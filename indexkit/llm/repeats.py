@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,18 @@ def _marks(texts: DataFrame, window: int, rounds: int) -> DataFrame:
     return texts.select("key", "check", "text").mapInArrow(run, "symbol long, key long, at long")
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """The same rows with compressed texts, since these are moved twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array([pack(t.as_py()) for t in batch["text"]], pa.binary()))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def open_windows(n_words: int, spans: np.ndarray, check: int, window: int) -> np.ndarray:
     """First words of the windows that hold none of the spans of unique symbols."""
     n = n_words - window + 1
@@ -69,51 +82,54 @@ def remove_repeats(docs: DataFrame, path: str, window: int = 35, rounds: int = R
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", F.xxhash64("text", "doc_id").alias("key"), F.crc32("text").alias("check"), F.col("text").cast("binary").alias("text")
     )
-    once = _marks(texts, window, rounds).groupBy("symbol").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("mark")).where("n = 1")
-    spans = once.groupBy("mark.key").agg(F.collect_list("mark.at").alias("spans"))
+    once = _marks(texts, window, rounds).groupBy("symbol").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("at").alias("at")).where("n = 1")
+    spans = once.groupBy("key").agg(F.collect_list("at").alias("spans"))
+
+    packed = _packed(texts)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            hashes, starts, sizes = [], [], []
+            places, hashes = [], []
             for check, text, own in zip(batch["check"].to_pylist(), batch["text"].to_pylist(), batch["spans"], strict=True):
-                words = text.split()
+                words = unpack(text).split()
                 known = own.values.to_numpy() if own.is_valid else np.zeros(0, np.int64)
                 at = open_windows(len(words), known, check, window)
-                sizes.append(len(words))
-                starts.append(at.astype(np.int32))
-                hashes.append(window_hashes(name_words(words), window)[at].view(np.int64) if len(at) else np.zeros(0, np.int64))
+                places.append((check & 0xFFFFFF) << 38 | at)
+                hashes.append(window_hashes(name_words(words), window)[at].view(np.int64) if len(at) else at)
+            sizes = [len(x) for x in hashes]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(sizes, pa.int64()), pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64()))],
-                ["doc_id", "text", "n_words", "starts", "hashes"],
+                [np.repeat(batch["key"].to_numpy(), sizes), np.concatenate([*places, np.zeros(0, np.int64)]), np.concatenate([*hashes, np.zeros(0, np.int64)])],
+                ["key", "at", "hash"],
             )
 
-    shape = "doc_id long, text binary, n_words long, starts array<int>, hashes array<long>"
-    looked = texts.join(spans, "key", "left").select("doc_id", "check", "text", "spans").mapInArrow(look, shape)
-    looked = materialize(looked.withColumn("row", F.monotonically_increasing_id()), path)
-
-    windows = looked.select("row", F.explode(F.arrays_zip("starts", "hashes")).alias("w")).select("row", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
+    looked = packed.join(spans, "key", "left").select("key", "check", "text", "spans")
+    windows = materialize(looked.mapInArrow(look, "key long, at long, hash long"), path)
     repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = windows.join(repeated, "hash").groupBy("row").agg(F.collect_list("start").alias("found"))
+    found = windows.join(repeated, "hash").groupBy("key").agg(F.collect_set("at").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            removed, kept = [], []
-            for text, own in zip(batch["text"].to_pylist(), batch["found"], strict=True):
-                words = text.split()
+            sizes, removed, kept = [], [], []
+            for check, text, own in zip(batch["check"].to_pylist(), batch["text"].to_pylist(), batch["found"], strict=True):
+                words = unpack(text).split()
                 edges = np.zeros(len(words) + 1, np.int64)
                 if own.is_valid:
                     at = own.values.to_numpy()
+                    at = at[at >> 38 == check & 0xFFFFFF] & 0x3FFFFFFFFF
                     edges[at] += 1
                     edges[at + window] -= 1
                 gone = np.cumsum(edges)[:-1] > 0
+                sizes.append(len(words))
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]).decode())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_words"], pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"]
+            )
 
-    shape = "doc_id long, n_words long, n_removed long, kept string"
-    open_ = looked.where(F.size("starts") > 0).select("row", "doc_id", "text", "n_words").join(found, "row", "left")
-    settled = looked.where(F.size("starts") == 0).select("row", "doc_id", "text", "n_words", F.lit(None).cast("array<int>").alias("found"))
-    return open_.mapInArrow(cut, shape).unionByName(settled.mapInArrow(cut, shape))
+    joined = packed.join(found, "key", "left").select("doc_id", "check", "text", "found")
+    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
