@@ -129,14 +129,15 @@ def select_good(docs: DataFrame, labels: DataFrame, path: str, sample_size: int
     stay or go together.
     """
     picked = labels.where("doc_id is not null and quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
-    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    picked = materialize(picked.groupBy("doc_id").agg(F.min(good).alias("good")), path)
+    sound = F.coalesce("toxic", F.lit(0)) == 0
+    picked = materialize(picked.groupBy("doc_id").agg(F.min((F.col("quality") == 1) & sound).alias("good"), F.min(sound).alias("sound")), path)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     ratios = log_ratios(*count_ngrams(texts.join(F.broadcast(picked), "doc_id", "left").select("text", "good")))
     u = (F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 52)) + 0.5) / (1 << 52)
     weighed = weigh(docs, ratios).where("log_weight > double('-infinity')").withColumn("key", F.col("log_weight") - F.log(-F.log(u)))
     keys = materialize(weighed.select(F.col("doc.doc_id").alias("doc_id"), "log_weight", "key"), path)
-    judged = keys.join(F.broadcast(picked), "doc_id").select("log_weight", "good").toArrow()  # of the bounded sample
+    # toxic documents can be well written, so they say nothing about the border
+    judged = keys.join(F.broadcast(picked.where("sound")), "doc_id").select("log_weight", "good").toArrow()  # of the bounded sample
     border = best_border(judged["log_weight"].to_numpy(), judged["good"].to_numpy(zero_copy_only=False).astype(bool))
     k = keys.where(F.col("log_weight") >= border).count()
     least = kth_largest(keys, k) if k else float("inf")
