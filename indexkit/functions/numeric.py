@@ -107,3 +107,13 @@ def clip(c: Column | str, lo: float = 0.0, hi: float = 1.0) -> Column:
     """
     c = _col(c)
     return F.when(c < lo, F.lit(float(lo))).when(c > hi, F.lit(float(hi))).otherwise(c)
+
+
+def exact_mean(column: Column | str, scale: int = 4) -> Column:
+    """Mean of decimals of up to ``scale`` places as a double.
+
+    The sum and the division are decimal, so equal values have exactly their
+    own mean, however many there are and in whatever order they come.
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    return (F.sum(c.cast(f"decimal({14 + scale},{scale})")) / F.count(c).cast("decimal(10,0)")).cast("double")

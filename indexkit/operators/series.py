@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from indexkit.functions.numeric import exact_mean
 
 
 def period_spine(entities: DataFrame, first: int, last: int, period: str = "year") -> DataFrame:
@@ -71,7 +74,7 @@ def complete_period_means(
     """
     agg = df.groupBy(*by, period).agg(
         F.count(season).alias("months"),
-        *[F.avg(F.col(v).cast("double")).alias(v) for v in values],
+        *[(exact_mean(v) if isinstance(df.schema[v].dataType, DecimalType) else F.avg(F.col(v).cast("double"))).alias(v) for v in values],
     )
     return agg.where(F.col("months") == n) if complete_only else agg
 

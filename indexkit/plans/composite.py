@@ -23,12 +23,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexkit.functions.numeric import clip, sigmoid, weighted_sum
+from indexkit.functions.numeric import clip, exact_mean, sigmoid, weighted_sum
 from indexkit.operators.alternatives import saving_summary
 from indexkit.operators.scaling import impute_median, minmax_scale, minmax_scale_zero, neutral_if_empty, zscore
 from indexkit.operators.series import period_spine
 from indexkit.plans.common import CANDIDATE, ROUTE_GROUP, WINDOW, Tables, total_volume
-from indexkit.sources.tables import DEFAULT_WEIGHTS
+from indexkit.sources.tables import DEFAULT_WEIGHTS, stored_dir
 
 SUBINDICES = ["ice_index", "trade_index", "route_index", "geo_risk"]
 NEUTRAL = 0.5
@@ -95,7 +95,7 @@ def _ice_rows(ice_extent: DataFrame, window: tuple[int, int]) -> DataFrame:
     yearly = (
         ice_extent.where(F.col("year").between(first, last) & F.col("region").isNotNull())
         .groupBy(F.col("region").alias("corridor"), "year")
-        .agg(F.avg(F.col("extent_mkm2").cast("double")).alias("x"))
+        .agg(exact_mean("extent_mkm2").alias("x"))
     )
     scaled = minmax_scale(yearly, "x", "ice_index", by=["corridor"], constant=NEUTRAL, invert=True)
     return scaled.select("corridor", "year", "ice_index")
@@ -219,4 +219,4 @@ def composite_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from indexkit.plans.store import store_scores
 
-    return store_scores(spark, scores_from_tables(Tables(spark, tables_dir)), job="composite_index")
+    return store_scores(spark, scores_from_tables(Tables(spark, tables_dir)), stored_dir(spark, tables_dir))

@@ -9,6 +9,7 @@ Replacing a table never overwrites the folder it is being read from.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import time
 import uuid
@@ -313,11 +314,23 @@ def replace_table(df: DataFrame, path: str, spec: TableSpec | None = None) -> Da
     return read_version(spark, out, spec)
 
 
+# Quotes are doubled, so backslashes are plain text; NULL has a mark of its own.
+CSV = {
+    "header": True, "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Export rows as CSV with a header and no index column, as a new
     version under ``path``; the newest committed version replaces earlier
     exports for readers. Returns the version's folder."""
-    return write_version(df, path, fmt="csv", header=True)
+    return write_version(df, path, fmt="csv", **CSV)
+
+
+def read_csv(spark: SparkSession, version_path: str, schema: T.StructType) -> DataFrame:
+    """An export of ``write_csv`` as it was written."""
+    return spark.read.schema(schema).options(**CSV).csv(version_path)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -337,6 +350,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/indexkit/{job}/{new_version_id()}"
 
 
+def stored_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the tables that jobs over ``tables_dir`` keep between
+    runs, under the shared work folder."""
+    return f"{work_dir(spark)}/indexkit/stored/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # Logical run time of a job when the session does not name one, so that a
 # re-run writes the same audit timestamps.
 DEFAULT_RUN_TIME = datetime(2025, 1, 1, 0, 0, 0)

@@ -1,6 +1,6 @@
 -- Yearly means of complete region years (exactly twelve monthly rows).
 annual AS (
-    SELECT region, year, avg(CAST(extent_mkm2 AS DOUBLE)) AS extent, avg(CAST(anomaly_mkm2 AS DOUBLE)) AS anomaly
+    SELECT region, year, avg(extent_mkm2) AS extent, avg(anomaly_mkm2) AS anomaly
     FROM ice_extent GROUP BY region, year HAVING count(month) = 12
 ),
 fit AS (

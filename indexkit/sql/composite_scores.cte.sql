@@ -9,7 +9,7 @@ ents AS (
 ),
 years AS (SELECT CAST(range AS INT) AS year FROM range(2014, 2025)),
 ice_y AS (
-    SELECT region AS corridor, year, avg(CAST(extent_mkm2 AS DOUBLE)) AS x
+    SELECT region AS corridor, year, avg(extent_mkm2) AS x
     FROM ice_extent WHERE year BETWEEN 2014 AND 2024 AND region IS NOT NULL
     GROUP BY region, year
 ),

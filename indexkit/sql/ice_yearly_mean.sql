@@ -1,3 +1,3 @@
 SELECT region, year, count(*) AS months,
-       avg(CAST(extent_mkm2 AS DOUBLE)) AS extent, avg(CAST(anomaly_mkm2 AS DOUBLE)) AS anomaly
+       avg(extent_mkm2) AS extent, avg(anomaly_mkm2) AS anomaly
 FROM ice_extent GROUP BY region, year
