@@ -37,11 +37,20 @@ def words_memo(tokenizer: str) -> Memo:
     own = Tokenizer.from_str(tokenizer)
     own.encode_special_tokens = True  # in a text, these strings are ordinary text
 
-    def compute(words: list[bytes]) -> list[bytes]:
+    def encoded(words: list[bytes]) -> dict[bytes, bytes]:
         found = own.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
+        return {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(words, found, strict=True)}
+
+    marks = encoded([b".", b","])
+
+    def compute(words: list[bytes]) -> list[bytes]:
+        # a mark after an ASCII letter or digit is always a piece of its own
+        stems = [w[:-1] if w[-1:] in marks and w[-2:-1].isalnum() else w for w in words]
+        new = encoded([w for w in dict.fromkeys(stems) if w not in memo.known])
+        return [(new.get(s) or memo.known.get(s, b"")) + (marks[w[-1:]] if s is not w else b"") for w, s in zip(words, stems, strict=True)]
 
-    return Memo(compute, 700_000)
+    memo = Memo(compute, 700_000)
+    return memo
 
 
 def encode_texts(texts: list[bytes], memo: Memo, end_id: int) -> list[bytes]:
