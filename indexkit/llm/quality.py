@@ -10,6 +10,12 @@ separates the labelled good documents from the others.
 N-grams are single words, pairs of word shapes (case, marks, digits), and
 whether a pair of words came before in the same text. The counts have a fixed
 number of buckets and are summed in each task first.
+
+A well-written text can still be harmful, and a few words tell it. So a second
+ratio compares labelled toxic documents with the other labelled ones, by how
+many of them hold a word. A document whose most telling words reach further
+than those of nearly all sound documents is no part of the target. The ratio is
+fitted on one half of the labelled documents and its border on the other.
 """
 
 from __future__ import annotations
@@ -29,6 +35,9 @@ WORDS, SHAPES = 1 << 16, 32
 BUCKETS = WORDS + SHAPES * SHAPES + 2
 PSEUDO_COUNT = 20.0
 PASSAGE = 64  # words to which a weight is scaled
+TELLING = 3  # distinct words that decide whether a text is harmful
+HARM_PSEUDO_COUNT = 0.5
+SPARED = 0.998  # share of the sound documents that the border for harm leaves alone
 MARKS = b".,;:!?\"'()#$%&*|=-_"
 
 
@@ -59,47 +68,55 @@ def ngrams(text: bytes | None) -> np.ndarray:
     return np.concatenate([word, WORDS + shape[:-1] * SHAPES + shape[1:], BUCKETS - 2 + before])
 
 
-def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Counts by bucket over the texts where ``good`` is true, and over all."""
+def count_ngrams(docs: DataFrame) -> np.ndarray:
+    """Four rows of counts by bucket: n-grams of the texts where ``good`` is
+    true, n-grams of all texts, and how many texts hold a word where
+    ``harmful`` is true and where it is false."""
+    names = ["target", "raw", "harmful", "harmless"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros((len(names), BUCKETS), np.int64)
         for batch in batches:
-            for text, good in zip(batch["text"], batch["good"].to_pylist(), strict=True):
-                own = np.bincount(ngrams(text.as_py()), minlength=BUCKETS) if len(text.as_py() or b"") > 100_000 else ngrams(text.as_py())
+            for text, good, harmful in zip(batch["text"], batch["good"].to_pylist(), batch["harmful"].to_pylist(), strict=True):
+                own = ngrams(text.as_py())
                 for row in (0, 1) if good else (1,):
-                    if len(own) == BUCKETS:
-                        counts[row] += own
+                    if len(own) > BUCKETS:
+                        counts[row] += np.bincount(own, minlength=BUCKETS)
                     else:
                         np.add.at(counts[row], own, 1)
+                if harmful is not None:
+                    counts[2 if harmful else 3][np.unique(own[own < WORDS])] += 1
         seen = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], ["bucket", "target", "raw"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(c[seen]) for c in counts]], ["bucket", *names])
 
-    summed = docs.mapInArrow(run, "bucket long, target long, raw long").groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw"))
+    summed = docs.mapInArrow(run, "bucket long, " + ", ".join(f"{n} long" for n in names)).groupBy("bucket").agg(*[F.sum(n).alias(n) for n in names])
     found = summed.toArrow()  # at most BUCKETS rows
-    target, raw = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    target[found["bucket"].to_numpy()], raw[found["bucket"].to_numpy()] = found["target"].to_numpy(), found["raw"].to_numpy()
-    return target, raw
+    out = np.zeros((len(names), BUCKETS))
+    out[:, found["bucket"].to_numpy()] = [found[n].to_numpy() for n in names]
+    return out
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log ratio of the models by bucket, zero on average over the target."""
-    ratio = np.log((target + PSEUDO_COUNT) / (raw * (target.sum() / max(1.0, raw.sum())) + PSEUDO_COUNT))
-    return ratio - (ratio * target).sum() / max(1.0, target.sum())
+def log_ratios(target: np.ndarray, raw: np.ndarray, pseudo_count: float = PSEUDO_COUNT) -> np.ndarray:
+    """Log ratio of two models by bucket."""
+    return np.log((target + pseudo_count) / (raw * (target.sum() / max(1.0, raw.sum())) + pseudo_count))
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Each row of ``docs`` as struct ``doc`` with its ``log_weight``; a text
-    without words has the lowest weight, minus infinity."""
+def weigh(docs: DataFrame, ratios: np.ndarray, harm: np.ndarray) -> DataFrame:
+    """Each row of ``docs`` as struct ``doc`` with its ``log_weight``, and
+    ``harm``, the sum over its most telling words. A text without words has
+    the lowest weight, minus infinity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = (ngrams(t.as_py()) for t in batch["text"])
-            weights = [float(ratios[x].mean()) * 3 * PASSAGE if len(x) else -np.inf for x in own]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(weights, pa.float64())], ["doc", "log_weight"])
+            weights, harms = [], []
+            for text in batch["text"]:
+                own = ngrams(text.as_py())
+                weights.append(float(ratios[own].mean()) * 3 * PASSAGE if len(own) else -np.inf)
+                harms.append(float(np.sort(harm[np.unique(own[harm[own] > 0])])[-TELLING:].sum()))
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(weights, pa.float64()), pa.array(harms, pa.float64())], ["doc", "log_weight", "harm"])
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, log_weight double")
+    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, log_weight double, harm double")
 
 
 def kth_largest(values: DataFrame, k: int, bins: int = 1000) -> float:
@@ -125,23 +142,29 @@ def select_good(docs: DataFrame, labels: DataFrame, path: str, sample_size: int
     ``labels`` has doc_id, quality and toxic. At most ``sample_size`` labelled
     ids fit the target model and the sample's size; everything else is counted
     over all rows. Without labels for both classes, or without any words, all
-    rows with words are kept. Texts without words are never kept. Equal rows
-    stay or go together.
+    rows with words are kept, but for harmful ones. Texts without words are never
+    kept. Equal rows stay or go together.
     """
     picked = labels.where("doc_id is not null and quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
     sound = F.coalesce("toxic", F.lit(0)) == 0
     picked = materialize(picked.groupBy("doc_id").agg(F.min((F.col("quality") == 1) & sound).alias("good"), F.min(sound).alias("sound")), path)
+    fitted = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, ~F.col("sound"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    ratios = log_ratios(*count_ngrams(texts.join(F.broadcast(picked), "doc_id", "left").select("text", "good")))
+    target, raw, harmful, others = count_ngrams(texts.join(F.broadcast(picked), "doc_id", "left").select("text", "good", fitted.alias("harmful")))
+    ratios = log_ratios(target, raw)
+    ratios -= (ratios * target).sum() / max(1.0, target.sum())  # zero on average over the target
+    harm = log_ratios(harmful, others, HARM_PSEUDO_COUNT)
     u = (F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    weighed = weigh(docs, ratios).where("log_weight > double('-infinity')").withColumn("key", F.col("log_weight") - F.log(-F.log(u)))
-    keys = materialize(weighed.select(F.col("doc.doc_id").alias("doc_id"), "log_weight", "key"), path)
-    # toxic documents can be well written, so they say nothing about the border
-    judged = keys.join(F.broadcast(picked.where("sound")), "doc_id").select("log_weight", "good").toArrow()  # of the bounded sample
-    border = best_border(judged["log_weight"].to_numpy(), judged["good"].to_numpy(zero_copy_only=False).astype(bool))
-    k = keys.where(F.col("log_weight") >= border).count()
-    least = kth_largest(keys, k) if k else float("inf")
-    return weighed.where(F.col("key") >= least).select("doc", "log_weight")
+    weighed = weigh(docs, ratios, harm).where("log_weight > double('-infinity')").withColumn("key", F.col("log_weight") - F.log(-F.log(u)))
+    keys = materialize(weighed.select(F.col("doc.doc_id").alias("doc_id"), "log_weight", "harm", "key"), path)
+    # toxic documents can be well written, so they say nothing about the borders
+    judged = keys.join(F.broadcast(picked.where("sound")), "doc_id").select("log_weight", "harm", "good", fitted.isNull().alias("held_out")).toPandas()  # of the bounded sample
+    spared = judged["harm"][judged["held_out"]]
+    harmless = F.col("harm") <= (float(np.quantile(spared, SPARED, method="higher")) if len(spared) else float("inf"))
+    border = best_border(judged["log_weight"].to_numpy(), judged["good"].to_numpy(bool))
+    k = keys.where(harmless & (F.col("log_weight") >= border)).count()
+    least = kth_largest(keys.where(harmless), k) if k else float("inf")
+    return weighed.where(harmless & (F.col("key") >= least)).select("doc", "log_weight")
 
 
 def best_border(weights: np.ndarray, good: np.ndarray) -> float:

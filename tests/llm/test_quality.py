@@ -29,6 +29,19 @@ def test_held_out_documents(spark, scratch):
     assert sum(r.doc_id == 1 for r in found) in (0, 2)
 
 
+def test_toxic_documents_go(spark, scratch):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(300)]
+    texts = [[rng.choice(words) for _ in range(60)] for _ in range(600)]
+    for i in range(0, 600, 6):  # insults are made up for the test
+        texts[i][7], texts[i][30], texts[i][44] = "Blorgface,", "snarfhead", "grumblewit."
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 6 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r.doc.doc_id for r in select_good(docs, labels, scratch).collect()}
+    assert not [i for i in kept if i % 6 == 0]
+    assert len(kept) >= 0.98 * 500
+
+
 def test_without_labels_or_rows(spark, scratch):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
