@@ -144,6 +144,13 @@ CORRIDOR_METRICS = TableSpec(
     },
 )
 
+METRIC_RUNS = TableSpec(
+    "metric_runs",
+    T.StructType([*_schema("id BIGINT, run_id BIGINT").fields, *CORRIDOR_METRICS.schema.fields]),
+    keys=("id",),
+    not_null=("id", "run_id", "corridor", "year", "calculated_at"),
+)
+
 CORRIDOR_SCORES = TableSpec(
     "corridor_scores",
     _schema(
@@ -156,7 +163,7 @@ CORRIDOR_SCORES = TableSpec(
 
 SPECS = {
     s.name: s
-    for s in (ICE_LINES, ICE_EXTENT, SHIPPING_STATS, SHIPPING_REPORTS, ROUTE_ECONOMICS, SANCTION_COUNTS)
+    for s in (ICE_LINES, ICE_EXTENT, SHIPPING_STATS, SHIPPING_REPORTS, ROUTE_ECONOMICS, SANCTION_COUNTS, METRIC_RUNS)
 }
 
 
