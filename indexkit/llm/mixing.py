@@ -25,15 +25,18 @@ RANGES = 1 << 14
 
 def share_out(budget: float, parts: Mapping[object, tuple[float, float]]) -> dict[object, float]:
     """Split a budget by weight among parts of (weight, capacity); what a full
-    part leaves goes to the others by weight."""
+    part leaves goes to the others by weight. Parts of weight 0 get what all
+    others leave, by capacity."""
     out, left, rest = {}, budget, dict(parts)
     while rest:
+        if not any(w for w, _ in rest.values()):
+            rest = {k: (c, c) for k, (_, c) in rest.items()}
         total = sum(w for w, _ in rest.values())
         full = {k: c for k, (w, c) in rest.items() if c <= (left * w / total if total else 0.0)}
         if not full:
             return out | {k: left * w / total if total else 0.0 for k, (w, _) in rest.items()}
         out |= full
-        left -= sum(full.values())
+        left = max(0.0, left - sum(full.values()))
         rest = {k: v for k, v in rest.items() if k not in full}
     return out
 
@@ -43,7 +46,8 @@ def budgets(supply: Mapping[tuple, float], weights: Mapping[tuple, float], budge
 
     ``weights`` names nodes by their path. Children that it does not name
     weigh as much as they hold, relative to their siblings, and share what the
-    named ones leave of a total of one.
+    named ones leave of a total of one. If these leave nothing, the unnamed ones
+    get the part of the budget that they hold of all tokens.
     """
     out: dict[tuple, float] = {}
 
@@ -55,8 +59,11 @@ def budgets(supply: Mapping[tuple, float], weights: Mapping[tuple, float], budge
         for leaf, tokens in leaves.items():
             children.setdefault(leaf[: len(path) + 1], {})[leaf] = tokens
         holds = {c: sum(x.values()) for c, x in children.items()}
-        free = max(0.0, 1.0 - sum(weights[c] for c in children if c in weights))
+        named = sum(weights[c] for c in children if c in weights)
         unnamed = sum(h for c, h in holds.items() if c not in weights) or 1.0
+        free = 1.0 - named
+        if free < 1e-9:  # the named weights, summed in floating point, are all
+            free = named * unnamed / (sum(h for c, h in holds.items() if c in weights) or 1.0)
         parts = {c: (weights.get(c, free * h / unnamed), h * epochs) for c, h in holds.items()}
         for child, part in share_out(amount, parts).items():
             hand_down(child, part, children[child])

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from indexkit.llm.mixing import budgets, mix, share_out
+from indexkit.llm.mixing import WEIGHTS, budgets, mix, mix_documents, share_out
 
 
 def test_shortages_go_to_siblings_first():
@@ -19,6 +19,20 @@ def test_shortages_go_to_siblings_first():
 def test_share_out_keeps_the_total():
     assert share_out(90, {"a": (1, 100), "b": (1, 10), "c": (1, 100)}) == {"a": 40, "b": 10, "c": 40}
     assert share_out(10, {"a": (0, 5), "b": (1, 100)}) == {"a": 0, "b": 10}
+    assert share_out(40, {"a": (0, 20), "b": (1, 10), "c": (0, 40)}) == {"a": 10, "b": 10, "c": 20}
+
+
+def test_languages_without_a_weight_keep_their_part(spark):
+    langs = ["en", "de", "fr", "es", "it", None]
+    supply = {("short", lang, "web"): 1000.0 for lang in langs}
+    part = budgets(supply, WEIGHTS, 1200, 1)
+    assert sum(part.values()) == pytest.approx(1200)
+    assert part["short", "it", "web"] == part["short", None, "web"] == pytest.approx(200)
+    assert budgets(supply, WEIGHTS, 6000, 1) == pytest.approx(supply)
+    docs = spark.createDataFrame([(i, f"text {i}", langs[i % 6], "web") for i in range(600)], "doc_id long, text string, lang string, source string")
+    assert mix_documents(docs, 1.0, 1).count() == 600
+    some = Counter(r.doc.lang for r in mix_documents(docs, 0.2, 1).collect())
+    assert abs(some["it"] - 20) <= 1 and abs(some[None] - 20) <= 1
 
 
 def test_documents_fill_their_budgets(spark):
