@@ -35,11 +35,24 @@ class Rule:
         return f"{self.kind}:{self.version}"
 
 
+# A private key reaches to its END line. One that was cut off reaches over its
+# header fields and the base64 that follows: long runs and one more for the last
+# line, or whole lines of any length. Possessive groups keep the matcher's stack
+# small on long keys.
+GAP = r"""(?:[\x20\t\r\n"'>]|\\[nr])++"""  # also as it stands in quoted strings
+BASE64 = "[A-Za-z0-9+/=]"
+PEM = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{GAP}[A-Z][A-Za-z]+-[A-Z][A-Za-z]+:[^\r\n\\]*+)*+"
+    rf"(?:(?:{GAP}{BASE64}{{20,}}+)++(?:{GAP}{BASE64}++)?+|(?:{GAP}{BASE64}++(?![^\r\n\\\"']))*+))"
+)
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}", 0, 32),
-    Rule("pem", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
+    Rule("pem", PEM, 0, 1, version=2),
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<kind: string, start: int, end: int>>"

@@ -38,6 +38,29 @@ def test_spans_and_masks(spark, scratch):
         assert r.masked == (None if r.text is None else masked + r.text[at:])
 
 
+BODY = [f"{i:02}+/{'Qx7' * 20}" for i in range(30)] + ["Zk9vLast"]  # no real key
+BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+FIELDS = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0011", ""]
+
+
+@pytest.mark.parametrize("key,after", [
+    ("\n".join([BEGIN, *BODY, END]), "\nIt ends here."),
+    ("\r\n".join([BEGIN, *FIELDS, *BODY, END]), " It ends here."),
+    ("\\n".join([BEGIN, *BODY, END]), '\\n", "It ends": "here"'),
+    ("\n".join([BEGIN, *BODY]), ""),
+    ("\n".join([BEGIN, *FIELDS, *BODY]), "\n\n-----\nIt ends here."),
+    (" ".join([BEGIN, *BODY]), ", it ends here."),
+    ("\n".join([BEGIN, *(line[:16] for line in BODY)]), "\nIt ends here."),
+    ("\n".join([BEGIN, *BODY * 10_000, END]), "\nIt ends here."),
+    (BEGIN, " is how a key begins."),
+])
+def test_private_keys_are_masked_whole(spark, scratch, key, after):
+    from pyspark.sql import functions as F
+
+    docs = spark.createDataFrame([(f"Before {key}{after}",)], "text string")
+    assert find(docs, scratch).select(redact(F.col("text"), F.col("spans"))).first()[0] == f"Before [secret]{after}"
+
+
 def test_ledger_scans_only_what_is_new(spark, scratch):
     first = spark.createDataFrame([("token=abcdefgh",), ("clean",)], "text string")
     more = spark.createDataFrame([("token=abcdefgh",), ("secret=abcdefgh",)], "text string")
