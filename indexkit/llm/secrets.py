@@ -100,8 +100,9 @@ def scan(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFr
         blobs = blobs.withColumn("open", keys)
     found = [F.when(F.array_contains("open", r.key), spans(F.col("text"), r)).otherwise(F.array().cast(SPANS)) for r in rules]
     write_version(blobs.select("blob", F.col("open").alias("scanned"), F.concat(*found).alias("spans")), ledger)
-    current = F.forall("scanned", lambda k: F.array_contains(keys, k))
-    return read().where((F.size("spans") > 0) & current).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    # a part may hold findings of rules that have changed since, next to current ones
+    current = lambda s: reduce(lambda rest, r: rest | ((s.kind == r.kind) & F.array_contains("scanned", r.key)), rules, F.lit(False))
+    return read().withColumn("spans", F.filter("spans", current)).where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def find(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:

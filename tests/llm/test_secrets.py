@@ -76,6 +76,15 @@ def test_ledger_scans_only_what_is_new(spark, scratch):
     assert scan(first.limit(0), scratch + "-none").collect() == []
 
 
+def test_a_new_rule_version_keeps_what_others_found(spark, scratch):
+    text = spark.createDataFrame([(f"token=abcdefgh {KEY}",)], "text string")
+    kinds = lambda rules: sorted((s.kind, s.end - s.start) for r in scan(text, scratch, rules).collect() for s in r.spans)
+    assert kinds(RULES) == [("access", 20), ("assign", 14)]
+    assert kinds([Rule("assign", "token", 0, 1, version=2), *RULES[1:]]) == [("access", 20), ("assign", 5)]
+    assert kinds(RULES[1:]) == [("access", 20)]
+    assert kinds(RULES) == [("access", 20), ("assign", 14)]
+
+
 @pytest.mark.parametrize("spans,masked", [([("a", 0, 2), ("b", 1, 3)], "[secret]d"), ([("a", 1, 2), ("b", 2, 4)], "a[secret][secret]")])
 def test_overlapping_spans(spark, spans, masked):
     from pyspark.sql import functions as F
