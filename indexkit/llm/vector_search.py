@@ -8,8 +8,10 @@ are ranked by their exact cosine and merged.
 
 How far a query looks along the curves is measured on a bounded sample
 against brute force, until the target share of true neighbours is met. Data
-without any structure need wide windows, clustered data narrow ones. Ranges
-and the queries that visit them are split into blocks of limited size.
+without any structure need wide windows, clustered data narrow ones. A range's
+vectors and the queries that visit it are counted, and both are split into
+blocks of limited size. Of equal vectors only as many take part as a query can
+return.
 """
 
 from __future__ import annotations
@@ -106,8 +108,67 @@ def _rank_block(table: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": query, "vec_id": near, "score": score})
 
 
+def first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Distinct rows; of those with equal vectors, the ``most`` smallest ids."""
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))  # limited before the shuffle, too
+    return rows.dropDuplicates().withColumn("copy", copy).where(F.col("copy") <= most).drop("copy")
+
+
+def in_blocks(rows: DataFrame, asked: DataFrame, own: Curves, wide: float, ranges: int, block: int) -> DataFrame:
+    """Vectors and queries (column query) by curve and range. Each query of a
+    range meets each vector there in one of the blocks, which ``members`` and
+    ``visitors`` number. A block has about ``block`` queries and twice as many
+    vectors at most, as most ranges hold about ``block``."""
+
+    def visited(batch: pa.RecordBatch, query: bool) -> Iterator[tuple[int, int, np.ndarray]]:
+        places = own.places(units(batch["embedding"]))
+        reach = wide if query else 0
+        first = np.clip(((places - reach) * ranges).astype(np.int64), 0, ranges - 1)
+        last = np.clip(((places + reach) * ranges).astype(np.int64), 0, ranges - 1)
+        for c in range(len(places)):
+            for r in range(first[c].min(initial=ranges), last[c].max(initial=-1) + 1):
+                at = np.flatnonzero((first[c] <= r) & (r <= last[c]))
+                if len(at):
+                    yield c, r, at
+
+    def place(query: bool) -> callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for c, r, at in visited(batch, query):
+                    out = batch.take(pa.array(at))
+                    same = lambda v, kind: pa.array(np.full(len(at), v), kind)
+                    yield pa.RecordBatch.from_arrays(
+                        [*out.columns, same(query, pa.bool_()), same(c, pa.int32()), same(r, pa.int64())], ["vec_id", "embedding", "query", "curve", "range"]
+                    )
+
+        return run
+
+    def tally(query: bool) -> callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(c, r, 0 if query else len(at), len(at) if query else 0) for c, r, at in visited(batch, query)]
+                columns = np.array(found, np.int64).reshape(-1, 4).T
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *map(pa.array, columns[1:])], ["curve", "range", "held", "visits"])
+
+        return run
+
+    both = lambda step, shape: rows.mapInArrow(step(False), shape).unionByName(asked.mapInArrow(step(True), shape))
+    # a row for each range of each curve
+    sizes = both(tally, "curve int, range long, held long, visits long").groupBy("curve", "range").agg(
+        F.ceil(F.sum("held") / (2 * block)).alias("held"), F.ceil(F.sum("visits") / block).alias("visits")
+    ).where("held > 0 and visits > 0")
+    placed = both(place, "vec_id long, embedding array<float>, query boolean, curve int, range long").join(F.broadcast(sizes), ["curve", "range"])
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.when(F.col("query"), F.col("visits")).otherwise(F.col("held")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("query"), F.col("held")).otherwise(F.col("visits")) - 1))
+    return placed.select("*", part.alias("part"), every.alias("with")).select(
+        "vec_id", "embedding", "query", "curve", "range",
+        F.when(F.col("query"), F.col("with")).otherwise(F.col("part")).alias("members"),
+        F.when(F.col("query"), F.col("part")).otherwise(F.col("with")).alias("visitors"),
+    )
+
+
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97, curves: int = 3, sample_size: int = 10_000
+    vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97, curves: int = 3, sample_size: int = 10_000, block: int = BLOCK
 ) -> DataFrame:
     """query_id, rank, vec_id and score of each query's ``k`` nearest found.
 
@@ -125,34 +186,11 @@ def nearest(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     own = Curves(fit, curves)
     wide = own.window(fit, k, recall)
-    n, n_asked = rows.count(), asked.count()
-    ranges = -(-n // BLOCK)
-    parts = max(1, -(-int(n_asked * min(1, 2 * wide + 1 / ranges)) // BLOCK))
-
-    def place(query: bool) -> callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                places = own.places(units(batch["embedding"]))
-                reach = wide if query else 0
-                first = np.clip(((places - reach) * ranges).astype(np.int64), 0, ranges - 1)
-                last = np.clip(((places + reach) * ranges).astype(np.int64), 0, ranges - 1)
-                for c in range(curves):
-                    for r in range(first[c].min(initial=0), last[c].max(initial=-1) + 1):
-                        at = np.flatnonzero((first[c] <= r) & (r <= last[c]))
-                        out = batch.take(pa.array(at))
-                        same = lambda v, kind: pa.array(np.full(len(at), v), kind)
-                        yield pa.RecordBatch.from_arrays(
-                            [*out.columns, same(query, pa.bool_()), same(c, pa.int32()), same(r, pa.int64())], ["vec_id", "embedding", "query", "curve", "range"]
-                        )
-
-        return run
-
-    shape = "vec_id long, embedding array<float>, query boolean, curve int, range long"
+    ranges = -(-rows.count() // block)
     sized = F.size("embedding") == own.length
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-    members = rows.where(sized).dropDuplicates().mapInArrow(place(False), shape).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    visits = asked.where(sized).mapInArrow(place(True), shape).withColumn("part", part)
-    found = members.unionByName(visits).groupBy("curve", "range", "part").applyInArrow(lambda t: _rank_block(t, k), "query_id long, vec_id long, score double")
+    # a query may be one of the copies itself, so one more than it returns
+    blocks = in_blocks(first_copies(rows.where(sized), k + 1), asked.where(sized).dropDuplicates(), own, wide, ranges, block)
+    found = blocks.groupBy("curve", "range", "members", "visitors").applyInArrow(lambda t: _rank_block(t, k), "query_id long, vec_id long, score double")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 
 from indexkit.llm.vector_dedup import near_duplicates
-from indexkit.llm.vector_search import hilbert_keys, nearest
+from indexkit.llm.vector_search import Curves, first_copies, hilbert_keys, in_blocks, nearest
+from indexkit.llm.vectors import sample
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,19 @@ def test_nearest(spark, rows):
     assert nearest(few, few).count() == 6
 
 
+def test_a_common_vector_is_split(spark):
+    rng = np.random.default_rng(3)
+    common, others = rng.normal(size=8), rng.normal(size=(300, 8))
+    vectors = [common] * 600 + [common * 2.0**(i % 60 - 30) * (1 + i / 600) for i in range(600)] + [*others]
+    df = spark.createDataFrame([(i, v.astype(np.float32).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>").repartition(4)
+    assert sorted(r.vec_id for r in first_copies(df, 4).where("vec_id < 600").collect()) == [0, 1, 2, 3]
+    own = Curves(sample(df, 1500), 2)
+    sizes = in_blocks(df, df, own, 0.01, 15, 100).groupBy("curve", "range", "members", "visitors", "query").count().collect()
+    assert max(r["count"] for r in sizes if not r.query) <= 300 and max(r["count"] for r in sizes if r.query) <= 150
+    found = nearest(df, df.where("vec_id in (2, 500)"), k=3, block=100).where("score > 0.999").collect()
+    assert {q: sum(r.query_id == q for r in found) for q in (2, 500)} == {2: 3, 500: 3}
+
+
 def test_hilbert_curve_moves_one_step_at_a_time():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
