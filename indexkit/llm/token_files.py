@@ -53,6 +53,18 @@ def words_memo(tokenizer: str) -> Memo:
     return memo
 
 
+def lower_words(text: bytes) -> list[bytes]:
+    """A text's words with small ASCII letters, so that fewer differ.
+
+    The tokenizer composes letters with marks before it lower-cases them, and
+    some have a composed form only when small. So words with combining marks,
+    whose UTF-8 starts with CC or CD, stay as they are.
+    """
+    if b"\xcc" not in text and b"\xcd" not in text:
+        return text.lower().split()
+    return [w if b"\xcc" in w or b"\xcd" in w else w.lower() for w in text.split()]
+
+
 def encode_texts(texts: list[bytes], memo: Memo, end_id: int) -> list[bytes]:
     """Ids of each whole text with ``end_id`` appended, as 32-bit integers.
 
@@ -60,7 +72,7 @@ def encode_texts(texts: list[bytes], memo: Memo, end_id: int) -> list[bytes]:
     anything else, so words can be encoded one by one.
     """
     end = np.uint32(end_id).tobytes()
-    cut = [t.lower().split() for t in texts]
+    cut = [lower_words(t) for t in texts]
     known = memo(chain.from_iterable(cut))
     return [b"".join([*[known[w] for w in words], end]) for words in cut]
 

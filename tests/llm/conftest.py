@@ -12,6 +12,7 @@ BASE = " ".join(f"word{i % 90} of line {i}" for i in range(200))
 TEXTS = [
     None, "", "   \n ", "one", "One TWO\tthree", "one two three", "\x0b a\x1cb\x85c d  e", "don't I'LL it's, 's",
     "日本語 テスト 12３４ ½²", "🎉🎉 é é ß İ ſ", "<|endoftext|> <|startoftext|>x", BASE, BASE, BASE + " more", "x" * 5000, "a b " * 20_000, "\x00 a\x00b",
+    "H\u0331amza J\u030c T\u0308 W\u030a Y\u030a T\u0344 Plain H\u0331.",
 ]
 
 
