@@ -117,6 +117,22 @@ def _check_block(table: pa.Table, grid: Grid, similarity: float) -> pa.Table:
     })
 
 
+def in_blocks(placed: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Members and visitors by cell. Each visitor of a cell meets each member in
+    one of the blocks, which ``members`` and ``visitors`` number. Both are
+    counted, so neither side of a block is much larger than ``block``."""
+    parts = lambda which: F.ceil(F.count(F.when(which, 1)) / block)
+    # a row for each cell, at most centroids squared
+    sizes = placed.groupBy("cell").agg(parts(F.col("member")).alias("held"), parts(~F.col("member")).alias("visits")).where("held > 0 and visits > 0")
+    part = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("held")).otherwise(F.col("visits")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("member"), F.col("visits")).otherwise(F.col("held")) - 1))
+    return placed.join(F.broadcast(sizes), "cell").select("*", part.alias("part"), every.alias("with")).select(
+        *placed.columns,
+        F.when(F.col("member"), F.col("part")).otherwise(F.col("with")).alias("members"),
+        F.when(F.col("member"), F.col("with")).otherwise(F.col("part")).alias("visitors"),
+    )
+
+
 def near_duplicates(
     vectors: DataFrame, path: str, similarity: float = 0.95, recall: float = 0.99, centroids: int = 32, sample_size: int = 20_000
 ) -> DataFrame:
@@ -152,18 +168,8 @@ def near_duplicates(
                 )
 
     placed = classes.mapInArrow(visit, "embedding array<float>, id long, copies long, own long, cell long, member boolean")
-    # a row for each cell, at most centroids squared
-    parts = placed.where("member").groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    split = placed.join(F.broadcast(parts), "cell").select("*", part.alias("part"), every.alias("with"))
-    blocks = split.select(
-        "cell", "embedding", "id", "copies", "own", "member",
-        F.when(F.col("member"), F.col("part")).otherwise(F.col("with")).alias("members"),
-        F.when(F.col("member"), F.col("with")).otherwise(F.col("part")).alias("visitors"),
-    )
     found = materialize(
-        blocks.groupBy("cell", "members", "visitors").applyInArrow(lambda t: _check_block(t, grid, similarity), "id long, other long, n long"), path
+        in_blocks(placed).groupBy("cell", "members", "visitors").applyInArrow(lambda t: _check_block(t, grid, similarity), "id long, other long, n long"), path
     )
     linked = components(found.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")), path)
     counts = found.where("other is null").groupBy("id").agg(F.sum("n").alias("n"))

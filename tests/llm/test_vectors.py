@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from indexkit.llm import vector_dedup
 from indexkit.llm.vector_dedup import near_duplicates
 from indexkit.llm.vector_search import Curves, first_copies, hilbert_keys, in_blocks, nearest
 from indexkit.llm.vectors import sample
@@ -39,6 +40,15 @@ def test_near_duplicates(spark, rows, scratch):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in bad)
 
 
+def test_many_visitors_of_a_small_cell_are_split(spark):
+    rows = [(i, 0, True) for i in range(5)] + [(i, 0, False) for i in range(2000)]
+    placed = spark.createDataFrame(rows, "id long, cell long, member boolean")
+    blocks = vector_dedup.in_blocks(placed, 100).toPandas()
+    asked = blocks[~blocks.member]
+    assert len(asked) == 2000 and asked.groupby(["members", "visitors"]).size().max() <= 150
+    assert len(blocks[blocks.member]) == 5 * 20
+
+
 def test_nothing_usable(spark, rows, scratch):
     for some in ([], rows[1][:4]):
         df = spark.createDataFrame(some, "vec_id long, embedding array<float>")
