@@ -75,7 +75,7 @@ def read_ranks(path: str) -> bytes:
 class Codec:
     """Encodes pieces and decodes token sequences, many at a time."""
 
-    def __init__(self, rank_file: bytes, memo_size: int = 700_000) -> None:
+    def __init__(self, rank_file: bytes, memo_size: int = 120_000_000) -> None:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         pairs = [
             (self.ranks[t[:k]] << 32 | self.ranks[t[k:]], rank)

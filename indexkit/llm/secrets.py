@@ -108,13 +108,13 @@ def scan(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFr
 def find(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with ``spans``: secrets by start, then in the order of
     ``rules``. Null and empty texts have none. A column of ``docs`` that is
-    called spans or blob is replaced."""
+    called spans is replaced."""
     rank = reduce(lambda rest, i: F.when(F.col("s.kind") == rules[i].kind, i).otherwise(rest), range(len(rules)), F.lit(len(rules)))
     found = scan(docs.select("text"), ledger, rules).select("blob", F.explode("spans").alias("s"))
     ordered = found.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(F.col("s.start"), rank.alias("rank"), F.col("s.end"), F.col("s.kind")))).alias("spans"))
     ordered = ordered.withColumn("spans", F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))))
     return (
-        docs.drop("spans").withColumn("blob", F.sha2("text", 256)).join(ordered, "blob", "left").drop("blob")
+        docs.drop("spans").withColumn("__blob", F.sha2("text", 256)).join(ordered.withColumnRenamed("blob", "__blob"), "__blob", "left").drop("__blob")
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
     )
 

@@ -13,6 +13,7 @@ that share an id are spread and ordered by their text's hash.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -37,9 +38,15 @@ def words_memo(tokenizer: str) -> Memo:
     own = Tokenizer.from_str(tokenizer)
     own.encode_special_tokens = True  # in a text, these strings are ordinary text
 
+    pack, tokenize = [struct.Struct(f"<{n}I").pack for n in range(100)], own.model.tokenize
+
     def encoded(words: list[bytes]) -> dict[bytes, bytes]:
-        found = own.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(words, found, strict=True)}
+        # neither the normalizer nor the splitter changes a word of small ASCII letters
+        plain = [w for w in words if len(w) < len(pack) and w.isalpha() and w.islower()]
+        out = {w: pack[len(t)](*[x.id for x in t]) for w in plain for t in (tokenize(w.decode()),)}
+        rest = [w for w in words if w not in out]
+        found = own.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        return out | {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(rest, found, strict=True)}
 
     marks = encoded([b".", b","])
 
@@ -49,7 +56,7 @@ def words_memo(tokenizer: str) -> Memo:
         new = encoded([w for w in dict.fromkeys(stems) if w not in memo.known])
         return [(new.get(s) or memo.known.get(s, b"")) + (marks[w[-1:]] if s is not w else b"") for w, s in zip(words, stems, strict=True)]
 
-    memo = Memo(compute, 700_000)
+    memo = Memo(compute, 200_000_000)
     return memo
 
 

@@ -26,9 +26,9 @@ def by_hand(text):
 def test_spans_and_masks(spark, scratch):
     from pyspark.sql import functions as F
 
-    df = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(TEXTS * 2)], "doc_id long, text string, blob string, scanned string").drop("blob")
+    df = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(TEXTS * 2)], "doc_id long, text string, blob string, scanned string")
     found = find(df, scratch).withColumn("masked", redact(F.col("text"), F.col("spans"))).collect()
-    assert len(found) == 2 * len(TEXTS)
+    assert len(found) == 2 * len(TEXTS) and {r.blob for r in found} == {"x"}
     for r in found:
         assert [tuple(s) for s in r.spans] == by_hand(r.text)
         masked, at = "", 0
