@@ -222,9 +222,13 @@ def fit(passages: list[str], count: int = 8000, precision: float = 0.98, seed: i
 
 
 def passages(docs: DataFrame, limit: int = 2000, size: int = 300) -> list[str]:
-    """Passages of ``size`` characters from ``limit`` texts, chosen by hashes."""
+    """Passages of ``size`` characters from up to ``limit`` texts, chosen by
+    hashes. Each task leaves only its part of about twice as many."""
+    part = min(1.0, 2 * limit / max(1, docs.count()))
+    chosen = F.xxhash64("doc_id", F.lit("passage"))
     place = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - size, F.lit(1)))
-    cut = docs.where("text <> ''").select(F.xxhash64("doc_id", F.lit("passage")).alias("h"), F.substring("text", place.cast("int"), F.lit(size)).alias("p"))
+    some = docs.where("text <> ''").where(F.pmod(chosen, F.lit(1 << 40)) < part * (1 << 40))
+    cut = some.select(chosen.alias("h"), F.substring("text", place.cast("int"), F.lit(size)).alias("p"))
     return [r.p for r in cut.orderBy("h", "p").limit(limit).collect()]
 
 
