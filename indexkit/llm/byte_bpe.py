@@ -84,7 +84,7 @@ class Codec:
             if t[:k] in self.ranks and t[k:] in self.ranks
         ]
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "256MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "128MB"})
         pair, merged = zip(*pairs, strict=True)
         self.db.register("merge_rows", pa.table({"pair": pa.array(pair, pa.int64()), "merged": pa.array(merged, pa.int32())}))
         self.db.execute("create table merges as select * from merge_rows")
@@ -168,7 +168,7 @@ def encode(df: DataFrame, rank_file: bytes, text: str = "text", keep: tuple[str,
         own = codec(rank_file)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).to_pylist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, 2_000_000):
                 tokens, decoded = own.encode(texts[a:b])
                 ends = np.cumsum([0, *(len(t) // 4 for t in tokens)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(tokens), np.int32))

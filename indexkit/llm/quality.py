@@ -51,7 +51,7 @@ def _word(word: bytes) -> int:
     return xxhash.xxh64_intdigest(core.lower()) % WORDS * SHAPES + case * 9 + mark * 3 + kind
 
 
-_words = Memo(lambda words: map(_word, words), 120_000_000)
+_words = Memo(lambda words: map(_word, words), 40_000_000)
 
 
 def ngrams(text: bytes | None) -> np.ndarray:
