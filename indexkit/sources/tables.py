@@ -386,13 +386,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     out = f"{path.rstrip('/')}/{new_version_id()}"
     df.write.mode("errorifexists").parquet(out)
     return df.sparkSession.read.schema(df.schema).parquet(out)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer partitions
-    than the cluster has cores, as a single large file does; an input that
-    is already split is left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -74,3 +74,23 @@ def test_landed_files_reach_the_table(spark, tmp_path):
     assert {r.file_name for r in lines} == {"d 1/Кара 1+2%/N_03_extent_v4.0.csv"}
     table = load_ice_files(spark, str(tmp_path / "in"), spark.createDataFrame([], ICE_EXTENT.schema), NOW, table_path=str(tmp_path / "ice"))
     assert {(r.region, r.year, r.month, float(r.extent_mkm2)) for r in table.collect()} == {("Кара 1+2%", 2001, 3, 7.5), ("Кара 1+2%", 2002, 3, 8.25)}
+
+
+def test_split_files_keep_their_line_numbers(spark, tmp_path):
+    from indexkit.sources.ice_lines import read_line_files
+
+    folder = tmp_path / "in" / "d1" / "A"
+    folder.mkdir(parents=True)
+    texts = {f"N_{m:02}_extent_v4.0.csv": ["year, extent"] + [f"{1980 + i % 40}, {i % 24}.5" if i % 5 else "" for i in range(40 * m)] for m in (1, 2, 3)}
+    texts["empty.csv"] = []
+    for name, lines in texts.items():
+        (folder / name).write_text("".join(x + "\n" for x in lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+        df = read_line_files(spark, str(tmp_path / "in"))
+        found = sorted((r.file_name.split("/")[-1], r.line_no, r.line) for r in df.collect())
+        assert df.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == sorted((n, i + 1, x) for n, lines in texts.items() for i, x in enumerate(lines))
