@@ -54,6 +54,19 @@ def panel(t: Tables, scores: DataFrame | None = None) -> DataFrame:
     )
 
 
+def with_yearly_figures(scores: DataFrame, ice_extent: DataFrame, shipping_stats: DataFrame) -> DataFrame:
+    """Add the September extent and anomaly and the total cargo of each
+    corridor and year; a row without a match keeps NULLs."""
+    sept = ice_extent.where(F.col("month") == 9).select(
+        F.col("region").alias("corridor"), "year", F.col("extent_mkm2").alias("ice_extent_mkm2"), F.col("anomaly_mkm2").alias("ice_anomaly")
+    )
+    ship = total_volume(shipping_stats).select(
+        "corridor", "year", F.col("volume_mt").alias("shipping_volume_mt"), "vessel_count"
+    )
+    # the filters sit below the outer joins, so unmatched score rows survive
+    return scores.join(sept, ["corridor", "year"], "left").join(ship, ["corridor", "year"], "left")
+
+
 def _metric(metric: str, rank: Column | int, label: Column | None, value: Column) -> Column:
     """One (metric, rank, label, value) row of the findings."""
     return F.struct(
@@ -74,24 +87,9 @@ def _metric_rows(df: DataFrame, corridor: Column, metrics: list[Column]) -> Data
 def dashboard_main(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-precision scores with September ice and total cargo figures."""
     t = Tables(spark, tables_dir)
-    s = scores_from_tables(t)
-    sept = t.ice_extent.where(F.col("month") == 9).select(
-        F.col("region").alias("corridor"), "year", F.col("extent_mkm2").alias("ice_extent_mkm2"), F.col("anomaly_mkm2").alias("ice_anomaly")
-    )
-    ship = total_volume(t.shipping_stats).select(
-        "corridor", "year", F.col("volume_mt").alias("shipping_volume_mt"), "vessel_count"
-    )
-    # the filters sit below the outer joins, so unmatched score rows survive
-    j = s.join(sept, ["corridor", "year"], "left").join(ship, ["corridor", "year"], "left")
-    return j.select(
-        "corridor",
-        "year",
-        *[F.col(c).cast("decimal(6,4)").alias(c) for c in SCORE_COLUMNS],
-        "ice_extent_mkm2",
-        "ice_anomaly",
-        "shipping_volume_mt",
-        "vessel_count",
-    ).orderBy("corridor", "year")
+    scores = scores_from_tables(t)
+    rounded = scores.select("corridor", "year", *[F.col(c).cast("decimal(6,4)").alias(c) for c in SCORE_COLUMNS])
+    return with_yearly_figures(rounded, t.ice_extent, t.shipping_stats).orderBy("corridor", "year")
 
 
 def score_endpoints_peak(spark: SparkSession, tables_dir: str) -> DataFrame:

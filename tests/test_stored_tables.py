@@ -8,7 +8,7 @@ from types import SimpleNamespace
 from indexkit.operators.series import complete_period_means
 from indexkit.operators.stats import correlation
 from indexkit.plans.composite import composite_scores, ice_index_frame
-from indexkit.plans.ingest import load_ice_files
+from indexkit.plans.ingest import load_landed_files
 from indexkit.plans.store import refresh_changed
 from indexkit.sources.tables import ICE_EXTENT, ICE_LINES, ROUTE_ECONOMICS, SANCTION_COUNTS, SHIPPING_REPORTS, SHIPPING_STATS, latest_version, read_csv, write_csv
 
@@ -72,7 +72,7 @@ def test_landed_files_reach_the_table(spark, tmp_path):
     lines = read_line_files(spark, str(tmp_path / "in")).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["year, extent", "2001, 7.5", "", "2002, 8.25", "", ""]
     assert {r.file_name for r in lines} == {"d 1/Кара 1+2%/N_03_extent_v4.0.csv"}
-    table = load_ice_files(spark, str(tmp_path / "in"), spark.createDataFrame([], ICE_EXTENT.schema), NOW, table_path=str(tmp_path / "ice"))
+    table = load_landed_files(spark, str(tmp_path / "in"), spark.createDataFrame([], ICE_EXTENT.schema), NOW, table_path=str(tmp_path / "ice"))
     assert {(r.region, r.year, r.month, float(r.extent_mkm2)) for r in table.collect()} == {("Кара 1+2%", 2001, 3, 7.5), ("Кара 1+2%", 2002, 3, 8.25)}
 
 
