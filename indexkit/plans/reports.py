@@ -16,7 +16,7 @@ from indexkit.operators.upsert import check_constraints
 from indexkit.plans.common import WINDOW, Tables, total_volume
 from indexkit.plans.composite import SUBINDICES, scores_from_tables
 from indexkit.plans.ice import annual_complete, extent_trend
-from indexkit.plans.routes import route_pairs_frame, top_pairs
+from indexkit.plans.routes import top_pairs
 from indexkit.plans.shipping import volume_cagr
 from indexkit.sources.tables import DEFAULT_WEIGHTS
 
@@ -44,14 +44,17 @@ def endpoints_and_peak(scores: DataFrame) -> DataFrame:
     )
 
 
-def panel(t: Tables, scores: DataFrame | None = None) -> DataFrame:
-    """Scores joined with total volume and complete-year extent (inner)."""
-    scores = scores if scores is not None else scores_from_tables(t)
-    vol = total_volume(t.shipping_stats).select("corridor", "year", F.col("volume").alias("volume_mt"))
+def extent_and_volume(t: Tables) -> DataFrame:
+    """Total volume and complete-year extent of the scored years that have
+    both: corridor, year, volume_mt, ice_extent."""
+    vol = total_volume(t.shipping_stats).where(F.col("year").between(*WINDOW)).select("corridor", "year", F.col("volume").alias("volume_mt"))
     ice = annual_complete(t.ice_extent).select(F.col("region").alias("corridor"), "year", F.col("extent").alias("ice_extent"))
-    return scores.join(vol, ["corridor", "year"]).join(ice, ["corridor", "year"]).select(
-        "corridor", "year", *SCORE_COLUMNS, "volume_mt", "ice_extent"
-    )
+    return vol.join(ice, ["corridor", "year"])
+
+
+def panel(t: Tables) -> DataFrame:
+    """Scores joined with total volume and complete-year extent (inner)."""
+    return scores_from_tables(t).join(extent_and_volume(t), ["corridor", "year"]).select("corridor", "year", *SCORE_COLUMNS, "volume_mt", "ice_extent")
 
 
 def with_yearly_figures(scores: DataFrame, ice_extent: DataFrame, shipping_stats: DataFrame) -> DataFrame:
@@ -138,12 +141,12 @@ def geo_packages_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extent_volume_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r of complete-year extent and total volume per corridor."""
-    return correlation(panel(Tables(spark, tables_dir)), "ice_extent", "volume_mt", by=["corridor"])
+    return correlation(extent_and_volume(Tables(spark, tables_dir)), "ice_extent", "volume_mt", by=["corridor"])
 
 
 def volume_extent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line of total volume on complete-year extent at 50 even points."""
-    return trend_grid(panel(Tables(spark, tables_dir)), "ice_extent", "volume_mt", 50, by=["corridor"])
+    return trend_grid(extent_and_volume(Tables(spark, tables_dir)), "ice_extent", "volume_mt", 50, by=["corridor"])
 
 
 def subindex_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +159,7 @@ def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     trend = extent_trend(t.ice_extent)
     vol = volume_cagr(t.shipping_stats)
-    top = top_pairs(route_pairs_frame(t.route_economics))
+    top = top_pairs(t.route_economics)
     ends = endpoints_and_peak(scores_from_tables(t))
     c = F.col("corridor")
     parts = [
