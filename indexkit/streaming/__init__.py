@@ -1,9 +1,8 @@
 """Incremental loaders on Structured Streaming.
 
-* ``ice_stream``: raw extent files as they land; each micro-batch is parsed
-  with the batch parser and merged into versioned state, so the stored ice
-  table after every batch equals a batch load of everything consumed.
-* ``shipping_stream``: cargo reports as they land; a streaming aggregation
-  keeps the winning report per key in Spark's state store and each
-  micro-batch upserts the keys it changed.
+* ``ice_stream``: raw extent files as they land, parsed with the batch parser;
+* ``shipping_stream``: cargo reports as they land.
+
+Each micro-batch appends what it adds (``parts``), and reading merges it, so the
+stored table after every batch equals a batch load of everything consumed.
 """

@@ -2,19 +2,17 @@
 
 Files land whole, as Parquet files of line rows, in ``landing_path``. Every
 micro-batch is parsed with the batch parser (each file carries its own
-header, so a file parses alone). Two state tables make the result equal a
-batch load of all consumed lines:
-
-* ``baseline``: per region and month, the sum and count of base-year
-  extents of every clean row consumed so far;
-* ``winners``: per (year, month, region), the winning clean row so far.
-
-A batch updates both, recomputes the anomaly of every winner in the region
-and months the batch touched (their baseline moved), and upserts those rows
-into the stored table. State and table are written as one version per
-batch id, read from the newest version older than that id, so a replayed
-batch after a restart recomputes the same version instead of counting rows
-twice.
+header, so a file parses alone) and appends two small parts:
+
+* ``baseline``: per region and month, the sum and count of its base-year
+  extents;
+* ``winners``: per (year, month, region), its winning clean row.
+
+Sums, counts and winners merge in any order. The stored table is worked out
+from them when it is read: anomalies against the baseline of everything
+consumed, upserted into the initial table. So it equals a batch load of all
+consumed lines, and no batch rewrites what earlier ones stored. A batch counts
+once its winners are written, which happens last.
 """
 
 from __future__ import annotations
@@ -29,73 +27,53 @@ from indexkit.operators.upsert import latest_per_key
 from indexkit.plans.common import BASE_YEARS
 from indexkit.plans.ingest import ICE_KEY, WINNER_ORDER, upsert_ice
 from indexkit.sources import ice_lines as il
-from indexkit.sources.tables import ICE_EXTENT, ICE_LINES, latest_version, write_version
+from indexkit.sources.tables import ICE_LINES
+from indexkit.streaming.parts import Parts
 
 WINNER_COLS = [*ICE_KEY, "file_modified", "file_name", "line_no", "extent_mkm2"]
 
 
-def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def merge_baselines(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("region", "month").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
+def merge_winners(parts: DataFrame) -> DataFrame:
+    return latest_per_key(parts, ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
 
 
 class IceStreamState:
-    """Versioned state and target of one ice stream under ``state_path``."""
-
-    def __init__(self, spark: SparkSession, state_path: str, initial_target: DataFrame):
-        self.spark = spark
-        self.path = state_path.rstrip("/")
-        self.initial_target = initial_target
-
-    def _read(self, name: str, before: str) -> DataFrame | None:
-        v = latest_version(self.spark, f"{self.path}/{name}", before=before)
-        if v is not None:
-            return self.spark.read.parquet(v)
-        return None
-
-    def apply(self, batch: DataFrame, batch_id: int, now: datetime) -> None:
-        spark = self.spark
-        vid = _version(batch_id)
-        clean = il.clean_rows(il.classify_lines(batch.select(*ICE_LINES.columns))).withColumnRenamed("extent", "extent_mkm2")
-        clean = clean.cache()
+    """What one ice stream has consumed, under ``state_path``."""
+
+    def __init__(self, spark: SparkSession, state_path: str, initial_target: DataFrame, now: datetime):
+        base = state_path.rstrip("/")
+        self.baseline = Parts(spark, f"{base}/baseline", merge_baselines)
+        self.winners = Parts(spark, f"{base}/winners", merge_winners)
+        self.initial_target, self.now = initial_target, now
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        clean = il.clean_rows(il.classify_lines(batch.select(*ICE_LINES.columns))).withColumnRenamed("extent", "extent_mkm2").cache()
         try:
-            lo, hi = BASE_YEARS
-            delta = (
-                clean.where(F.col("year").between(lo, hi))
-                .groupBy("region", "month")
-                .agg(F.sum("extent_mkm2").alias("total"), F.count(F.lit(1)).alias("n"))
-            )
-            prev_base = self._read("baseline", vid)
-            base = delta if prev_base is None else prev_base.unionByName(delta)
-            base = base.groupBy("region", "month").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-
-            batch_w = latest_per_key(clean, ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
-            prev_w = self._read("winners", vid)
-            allw = batch_w if prev_w is None else prev_w.unionByName(batch_w)
-            winners = latest_per_key(allw, ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
-
-            base_out = write_version(base, f"{self.path}/baseline", vid)
-            win_out = write_version(winners, f"{self.path}/winners", vid)
-            base = spark.read.parquet(base_out)
-            winners = spark.read.parquet(win_out)
-
-            touched = clean.select("region", "month").distinct()
-            affected = winners.join(touched, ["region", "month"], "left_semi")
-            revised = affected.join(base, ["region", "month"], "left").select(
-                *ICE_KEY,
-                "extent_mkm2",
-                (F.col("extent_mkm2") - F.try_divide(F.col("total"), F.col("n"))).alias("anomaly_mkm2"),
-            )
-            prev_t = self._read("ice_extent", vid)
-            target = self.initial_target if prev_t is None else prev_t
-            write_version(upsert_ice(target, revised, now), f"{self.path}/ice_extent", vid)
+            sums = clean.where(F.col("year").between(*BASE_YEARS)).select("region", "month", F.col("extent_mkm2").alias("total"), F.lit(1).cast("long").alias("n"))
+            self.baseline.append(merge_baselines(sums), batch_id)
+            self.winners.append(merge_winners(clean), batch_id)
         finally:
             clean.unpersist()
 
+    def compact(self) -> None:
+        """Merge the parts so far; call it when reading has become slow."""
+        until = self.winners.last()
+        self.baseline.compact(until)
+        self.winners.compact(until)
+
     def current_table(self) -> DataFrame:
-        v = latest_version(self.spark, f"{self.path}/ice_extent")
-        if v is None:
+        """The stored ice table after the last complete batch."""
+        until = self.winners.last()
+        winners = self.winners.read(until)
+        if winners is None:
             return self.initial_target
-        return self.spark.read.schema(ICE_EXTENT.schema).parquet(v)
+        mean = F.try_divide(F.col("total"), F.col("n"))
+        scored = winners.join(self.baseline.read(until), ["region", "month"], "left").withColumn("anomaly_mkm2", F.col("extent_mkm2") - mean)
+        return upsert_ice(self.initial_target, scored, self.now)
 
 
 def start_ice_stream(
@@ -113,14 +91,14 @@ def start_ice_stream(
     Returns the running query and its state, whose ``current_table()`` is
     the stored ice table after the last committed batch.
     """
-    state = IceStreamState(spark, state_path, initial_target)
+    state = IceStreamState(spark, state_path, initial_target, now)
     lines = (
         spark.readStream.schema(ICE_LINES.schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_path)
     )
     q = (
-        lines.writeStream.foreachBatch(lambda df, bid: state.apply(df, bid, now))
+        lines.writeStream.foreachBatch(lambda df, bid: state.apply(df, bid))
         .option("checkpointLocation", checkpoint_path)
         .start()
     )

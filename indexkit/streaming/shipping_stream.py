@@ -1,12 +1,10 @@
 """Stream cargo reports into the stored shipping table.
 
-A streaming aggregation keeps, per (year, cargo_type, route), the greatest
-(reported_at, report_id) report seen so far in Spark's state store, which
-the checkpoint preserves across restarts. In update mode each micro-batch
-emits the keys whose winner it touched; they are upserted into the stored
-table, written as one version per batch id. A late report loses to a
-winner with a later time, and a re-sent report changes nothing, so the
-final table equals a batch upsert of all reports.
+Each micro-batch appends its winning report per (year, cargo_type, route), the
+greatest by (reported_at, report_id). The stored table is worked out when it is
+read: the winners of all batches are merged and upserted into the initial table.
+A late report loses to a winner with a later time, and a re-sent report changes
+nothing, so the table equals a batch upsert of all reports.
 """
 
 from __future__ import annotations
@@ -14,34 +12,30 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from indexkit.functions.numeric import nan_to_null
-from indexkit.plans.shipping import REPORT_KEY, upsert_shipping
-from indexkit.sources.tables import SHIPPING_REPORTS, SHIPPING_STATS, latest_version, write_version
+from indexkit.plans.shipping import latest_reports, upsert_shipping
+from indexkit.sources.tables import SHIPPING_REPORTS
+from indexkit.streaming.parts import Parts
 
 
 class ShippingStreamTable:
-    """The stored shipping table a stream keeps current, one version per batch."""
+    """The shipping table that a stream keeps current under ``table_path``."""
 
-    def __init__(self, spark: SparkSession, table_path: str, initial_target: DataFrame):
-        self.spark = spark
-        self.path = table_path.rstrip("/")
-        self.initial_target = initial_target
+    def __init__(self, spark: SparkSession, table_path: str, initial_target: DataFrame, now: datetime):
+        self.winners = Parts(spark, table_path, latest_reports)
+        self.initial_target, self.now = initial_target, now
 
-    def apply(self, winners: DataFrame, batch_id: int, now: datetime) -> None:
-        vid = f"{batch_id:012d}"
-        prev = latest_version(self.spark, self.path, before=vid)
-        target = self.initial_target if prev is None else self.spark.read.schema(SHIPPING_STATS.schema).parquet(prev)
-        w = winners.select(*REPORT_KEY, "w.report_id", "w.volume_mt", "w.source", "w.reported_at")
-        write_version(upsert_shipping(target, w, now), self.path, vid)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.winners.append(latest_reports(batch), batch_id)
+
+    def compact(self) -> None:
+        """Merge the parts so far; call it when reading has become slow."""
+        self.winners.compact()
 
     def current_table(self) -> DataFrame:
-        v = latest_version(self.spark, self.path)
-        if v is None:
-            return self.initial_target
-        return self.spark.read.schema(SHIPPING_STATS.schema).parquet(v)
+        winners = self.winners.read()
+        return self.initial_target if winners is None else upsert_shipping(self.initial_target, winners, self.now)
 
 
 def start_shipping_stream(
@@ -55,18 +49,14 @@ def start_shipping_stream(
     files_per_batch: int = 1,
 ) -> tuple[StreamingQuery, ShippingStreamTable]:
     """Start the stream over report files landing in ``landing_path``."""
-    table = ShippingStreamTable(spark, table_path, initial_target)
+    table = ShippingStreamTable(spark, table_path, initial_target, now)
     reports = (
         spark.readStream.schema(SHIPPING_REPORTS.schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_path)
     )
-    winners = reports.withColumn("volume_mt", nan_to_null("volume_mt")).groupBy(*REPORT_KEY).agg(
-        F.max(F.struct("reported_at", "report_id", "volume_mt", "source")).alias("w")
-    )
     q = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: table.apply(df, bid, now))
+        reports.writeStream.foreachBatch(lambda df, bid: table.apply(df, bid))
         .option("checkpointLocation", checkpoint_path)
         .start()
     )

@@ -69,6 +69,8 @@ def test_ice_stream_equals_batch_across_restart(spark, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert sorted_rows(st.current_table()) == sorted_rows(batch)
+    st.compact()
+    assert sorted_rows(st.current_table()) == sorted_rows(batch)
 
 
 def test_shipping_stream_equals_batch_with_late_reports(spark, tmp_path):
@@ -77,17 +79,26 @@ def test_shipping_stream_equals_batch_with_late_reports(spark, tmp_path):
     for i in range(40):
         reports.append((i, 2015 + i % 6, "total", float(i), f"C{i % 3}", f"r{i}", T0 + timedelta(hours=i)))
     reports.append((99, 2020, "total", 7.5, "C1", None, T0 + timedelta(days=30)))
-    batch, _ = load_shipping(spark, spark.createDataFrame(reports, SHIPPING_REPORTS.schema), target, NOW, table_path=str(tmp_path / "batch"))
-
     landing = str(tmp_path / "landing")
     # newest first, with a re-sent report at the end
     order = sorted(reports, key=lambda r: r[6], reverse=True) + [reports[5]]
     chunks = [order[k : k + 9] for k in range(0, len(order), 9)]
     for j, chunk in enumerate(chunks):
         land(spark, landing, chunk, SHIPPING_REPORTS.schema, j)
-    q, table = start_shipping_stream(spark, landing, str(tmp_path / "table"), str(tmp_path / "ckpt"), target, NOW)
+    start = lambda: start_shipping_stream(spark, landing, str(tmp_path / "table"), str(tmp_path / "ckpt"), target, NOW)
+    q, table = start()
     q.processAllAvailable()
     q.stop()
+    table.compact()
+    # after a restart, a report that is older than a stored winner and one that is newer
+    late = [(200, 2015, "total", 1.0, "C0", None, T0 - timedelta(days=1)), (201, 2016, "total", 2.5, "C1", None, T0 + timedelta(days=40))]
+    land(spark, landing, late, SHIPPING_REPORTS.schema, len(chunks))
+    parts = sorted(os.listdir(tmp_path / "table" / "parts"))
+    q, table = start()
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(os.listdir(tmp_path / "table" / "parts"))[: len(parts)] == parts
+    batch, _ = load_shipping(spark, spark.createDataFrame(reports + late, SHIPPING_REPORTS.schema), target, NOW, table_path=str(tmp_path / "batch"))
     assert sorted_rows(table.current_table()) == sorted_rows(batch)
 
 
@@ -98,11 +109,22 @@ def test_replayed_ice_batch_counts_once(spark, tmp_path):
     target = spark.createDataFrame([], ICE_EXTENT.schema)
     rows = [(f, i + 1, line, ts) for f, (lines, ts) in files.items() for i, line in enumerate(lines)]
     lines = spark.createDataFrame(rows, ICE_LINES.schema)
-    once = IceStreamState(spark, str(tmp_path / "a"), target)
-    once.apply(lines, 0, NOW)
-    replayed = IceStreamState(spark, str(tmp_path / "b"), target)
-    replayed.apply(lines, 0, NOW)
-    replayed.apply(lines, 0, NOW)
+    once = IceStreamState(spark, str(tmp_path / "a"), target, NOW)
+    once.apply(lines, 0)
+    replayed = IceStreamState(spark, str(tmp_path / "b"), target, NOW)
+    replayed.apply(lines, 0)
+    replayed.apply(lines, 0)
     assert sorted_rows(replayed.current_table()) == sorted_rows(once.current_table())
-    base = spark.read.parquet(f"{tmp_path}/b/baseline/version=000000000000")
-    assert base.agg({"n": "sum"}).collect()[0][0] == spark.read.parquet(f"{tmp_path}/a/baseline/version=000000000000").agg({"n": "sum"}).collect()[0][0]
+    assert sorted_rows(replayed.baseline.read()) == sorted_rows(once.baseline.read())
+
+
+def test_a_batch_without_winners_does_not_count_yet(spark, tmp_path):
+    from indexkit.streaming.ice_stream import IceStreamState
+
+    rows = [(f, i + 1, line, ts) for f, (lines, ts) in ice_files().items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, ICE_LINES.schema)
+    state = IceStreamState(spark, str(tmp_path), spark.createDataFrame([], ICE_EXTENT.schema), NOW)
+    state.apply(lines, 0)
+    before = sorted_rows(state.current_table())
+    state.baseline.append(state.baseline.read(), 1)  # stopped here
+    assert sorted_rows(state.current_table()) == before
