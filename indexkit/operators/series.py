@@ -91,6 +91,23 @@ def assign_periods(df: DataFrame, periods: Sequence[tuple[str, int, int]], *, ye
     return df.withColumn(out, F.explode(F.transform(matches, lambda p: p["l"])))
 
 
+def constant_periods(df: DataFrame, value: str, *, year: str = "year") -> DataFrame:
+    """Stretches of rows in year order over which ``value`` stays the same:
+    first_year, last_year and the value. For small tables of yearly facts."""
+    w = Window.partitionBy().orderBy(year)
+    changed = (~F.col(value).eqNullSafe(F.lag(value).over(w)) | F.lag(year).over(w).isNull()).cast("int")
+    numbered = df.withColumn("_changed", changed).withColumn("_no", F.sum("_changed").over(w))
+    return numbered.groupBy("_no").agg(F.min(year).alias("first_year"), F.max(year).alias("last_year"), F.first(value).alias(value)).drop("_no")
+
+
+def join_periods(df: DataFrame, periods: DataFrame, *, year: str = "year") -> DataFrame:
+    """Each row with every period (first_year to last_year, both included) that
+    holds its year. Periods are listed year by year first, so this is an
+    ordinary join on the year, not a comparison of all rows with all periods."""
+    years = periods.withColumn(year, F.explode(F.sequence("first_year", "last_year")))
+    return df.join(years, year)
+
+
 def pct_change(df: DataFrame, value: str, out: str, *, period: str = "year", by: Sequence[str] = ()) -> DataFrame:
     """Percent change from the previous row in period order, across gaps.
 
@@ -130,15 +147,6 @@ def cagr(first_value: Column, last_value: Column, first_period: Column, last_per
     return F.when(ok, F.nanvl(growth, F.lit(None).cast("double")))
 
 
-def peak(df: DataFrame, value: str, *, period: str = "year", by: Sequence[str] = ()) -> DataFrame:
-    """Greatest non-NULL value and its period per entity; the earliest
-    period wins a tie. Both NULL when every value is NULL."""
-    key = F.when(F.col(value).isNotNull(), F.struct(F.col(value).alias("v"), (-F.col(period)).alias("np")))
-    return df.groupBy(*by).agg(F.max(key).alias("_pk")).select(
-        *by, (-F.col("_pk.np")).cast("int").alias(f"peak_{period}"), F.col("_pk.v").alias(f"peak_{value}")
-    )
-
-
 def first_rows(df: DataFrame, order: Sequence[Column], k: int, *, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """The first ``k`` rows per entity in ``order``, numbered 1..k.
 

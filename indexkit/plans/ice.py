@@ -7,7 +7,7 @@ decade with aggregates that run partially before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexkit.functions.labels import month_name
@@ -16,6 +16,8 @@ from indexkit.operators.stats import coverage, describe, linear_trend, trend_gri
 from indexkit.plans.common import BASE_YEARS, SEASON_PERIODS, Tables
 
 MEASURES = ["extent_mkm2", "anomaly_mkm2"]
+# A month with less ice than this, in million km², is open to navigation.
+OPEN_BELOW = 8.0
 
 
 def _ice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,6 +43,33 @@ def extent_trend(ice: DataFrame) -> DataFrame:
     )
 
 
+def navigation_windows(ice: DataFrame, open_below: float = OPEN_BELOW) -> DataFrame:
+    """The longest run of open months in each year with an extent for all
+    twelve (the earliest of equal ones), and how its length varies by region.
+
+    A year's months are bits of one number, so a year is a single row from the
+    first aggregation on.
+    """
+    bit = F.expr("shiftleft(1, month - 1)")
+    years = ice.where("extent_mkm2 is not null").groupBy("region", "year").agg(
+        F.bit_or(bit).alias("known"), F.coalesce(F.bit_or(F.when(F.col("extent_mkm2") < open_below, bit)), F.lit(0)).alias("open")
+    ).where("known = 4095")
+
+    def step(s, month):
+        run = F.when(F.getbit(F.col("open").cast("long"), month - 1) == 1, s.run + 1).otherwise(0)
+        longer = run > s.most
+        return F.struct(run.alias("run"), F.when(longer, run).otherwise(s.most).alias("most"), F.when(longer, month).otherwise(s.end).alias("end"))
+
+    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("most"), F.lit(0).alias("end"))
+    found = years.withColumn("w", F.aggregate(F.sequence(F.lit(1), F.lit(12)), start, step))
+    size, region = F.col("w.most"), Window.partitionBy("region")
+    return found.select(
+        "region", "year", F.bit_count("open").alias("open_months"), size.alias("window_months"),
+        F.when(size > 0, F.col("w.end") - size + 1).alias("first_month"), F.when(size > 0, F.col("w.end")).alias("last_month"),
+        F.min(size).over(region).alias("shortest"), F.max(size).over(region).alias("longest"), F.avg(size).over(region).alias("mean_months"),
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 def ice_monthly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +177,8 @@ def ice_series_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten rows per region in year and month order."""
     top = first_rows(_ice(spark, tables_dir), [F.col("year").asc(), F.col("month").asc()], 10, by=["region"])
     return top.select("region", F.col("rank").cast("int").alias("rank"), "year", "month", "extent_mkm2", "anomaly_mkm2")
+
+
+def navigation_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's longest run of months with little ice per region."""
+    return navigation_windows(_ice(spark, tables_dir))

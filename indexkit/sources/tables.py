@@ -95,6 +95,9 @@ SHIPPING_STATS = TableSpec(
     max_length={"cargo_type": 50, "route": 30},
 )
 
+# Rows that earlier loads appended to the cargo table without regard to its key.
+SHIPPING_APPENDS = TableSpec("shipping_appends", SHIPPING_STATS.schema, not_null=("year",))
+
 SHIPPING_REPORTS = TableSpec(
     "shipping_reports",
     _schema(
@@ -163,7 +166,7 @@ CORRIDOR_SCORES = TableSpec(
 
 SPECS = {
     s.name: s
-    for s in (ICE_LINES, ICE_EXTENT, SHIPPING_STATS, SHIPPING_REPORTS, ROUTE_ECONOMICS, SANCTION_COUNTS, METRIC_RUNS)
+    for s in (ICE_LINES, ICE_EXTENT, SHIPPING_STATS, SHIPPING_APPENDS, SHIPPING_REPORTS, ROUTE_ECONOMICS, SANCTION_COUNTS, METRIC_RUNS)
 }
 
 

@@ -11,9 +11,10 @@ from indexkit.functions.labels import band
 from indexkit.functions.numeric import clip, rounded_percent_saving, weighted_sum
 from indexkit.operators.alternatives import mean_saving, pair_alternatives, pivot_alternatives
 from indexkit.operators.scaling import impute_median, minmax_scale, minmax_scale_zero, zscore
-from indexkit.operators.series import cagr, endpoints, peak
+from indexkit.operators.series import cagr, endpoints
 from indexkit.operators.stats import correlation, describe
 from indexkit.plans.composite import composite_scores
+from indexkit.plans.reports import endpoints_and_peak
 from indexkit.sources.tables import ICE_EXTENT, ROUTE_ECONOMICS, SANCTION_COUNTS, SHIPPING_STATS
 
 
@@ -59,8 +60,8 @@ def test_correlation_of_constant_is_null(spark):
 
 def test_peak_tie_takes_earliest(spark):
     df = spark.createDataFrame([(2014, 0.4), (2015, 0.7), (2016, 0.7), (2017, None)], "year int, score double")
-    p = peak(df, "score").collect()[0]
-    assert (p["peak_year"], p["peak_score"]) == (2015, 0.7)
+    p = endpoints_and_peak(df.withColumn("corridor", F.lit("A"))).collect()[0]
+    assert tuple(p) == ("A", 2014, 0.4, 2017, None, 2015, 0.7)
     e = endpoints(df, "score").collect()[0]
     assert (e["first_year"], e["first_score"], e["last_year"], e["last_score"]) == (2014, 0.4, 2017, None)
 
