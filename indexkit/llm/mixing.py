@@ -1,14 +1,16 @@
 """Mixing sources to target weights by hierarchical budgets.
 
 Sources form a tree, such as domain, language, source. A token budget is
-handed down it by weight. A node gets no more than its documents can give in
-the allowed epochs; what it cannot use goes to its siblings, and only what all
-of them cannot use returns to the level above. Each leaf reads its documents in
-a seeded order of its own for every epoch, and takes the prefix that fills its
-budget.
+handed down it by weight, level by level. A node gets no more than its documents
+can give in the allowed epochs; what it cannot use goes to its siblings, and only
+what all of them cannot use returns to the level above. Each leaf reads its
+documents in a seeded order of its own for every epoch, and takes the prefix that
+fills its budget.
 
 The prefix is found by summing tokens in narrow ranges of the random order
-first, so only one range of each leaf is ever sorted, whatever the leaf's size.
+first, so only one range of each leaf is ever sorted. A leaf has more ranges the
+more rows it holds. Plans of many leaves are joined like any other table; only
+those of proven size are broadcast.
 """
 
 from __future__ import annotations
@@ -18,63 +20,72 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indexkit.sources.tables import table_path
+from indexkit.sources.tables import materialize, run_dir, table_path
 
-RANGES = 1 << 14
+RANGE_ROWS = 2000  # rows of a leaf that one range holds on average
+SMALL = 100_000  # leaves up to which their plan is broadcast
 
 
-def share_out(budget: float, parts: Mapping[object, tuple[float, float]]) -> dict[object, float]:
-    """Split a budget by weight among parts of (weight, capacity); what a full
-    part leaves goes to the others by weight. Parts of weight 0 get what all
-    others leave, by capacity."""
-    out, left, rest = {}, budget, dict(parts)
-    while rest:
-        if not any(w for w, _ in rest.values()):
-            rest = {k: (c, c) for k, (_, c) in rest.items()}
-        total = sum(w for w, _ in rest.values())
-        full = {k: c for k, (w, c) in rest.items() if c <= (left * w / total if total else 0.0)}
-        if not full:
-            return out | {k: left * w / total if total else 0.0 for k, (w, _) in rest.items()}
-        out |= full
-        left = max(0.0, left - sum(full.values()))
-        rest = {k: v for k, v in rest.items() if k not in full}
-    return out
+def share_out(nodes: DataFrame) -> DataFrame:
+    """Split each parent's ``budget`` among its nodes by ``weight``, up to
+    their ``capacity``, as ``share``. What a full node leaves goes to the others
+    by weight; nodes of weight 0 get what all others leave, by capacity.
 
-
-def budgets(supply: Mapping[tuple, float], weights: Mapping[tuple, float], budget: float, epochs: int) -> dict[tuple, float]:
-    """Tokens to take from each leaf (a path from the root).
+    Nodes fill up in the order of capacity per weight, so running sums tell
+    which are full.
+    """
+    weighted, w, c = F.col("weight") > 0, F.col("weight"), F.col("capacity")
+    whole = Window.partitionBy("parent", "weighted")
+    order = whole.orderBy("ratio", "node")
+    rows = nodes.withColumn("weighted", weighted).withColumn("ratio", F.when(weighted, c / w))
+    left = F.greatest(F.lit(0.0), F.col("budget") - (F.sum(c).over(order) - c))
+    rows = rows.withColumn("full", weighted & (F.col("ratio") <= left / (F.sum(w).over(whole) - F.sum(w).over(order) + w) * (1 + 1e-9)))
+    family = Window.partitionBy("parent")
+    total = lambda which, what: F.coalesce(F.sum(F.when(which, what)).over(family), F.lit(0.0))
+    spare = F.greatest(F.lit(0.0), F.col("budget") - total(F.col("full"), c))
+    level = F.try_divide(spare, total(weighted & ~F.col("full"), w))
+    rest = F.when(total(weighted & ~F.col("full"), F.lit(1.0)) > 0, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.try_divide(spare, total(~weighted, c))))
+    share = F.when(F.col("full"), c).when(weighted, level * w).otherwise(F.coalesce(rest * c, F.lit(0.0)))
+    return rows.select("node", share.alias("share"))
+
+
+def budgets(leaves: DataFrame, weights: Mapping[tuple, float], fraction: float, epochs: int) -> DataFrame:
+    """Tokens to take from each leaf, as ``node`` (its path as JSON) and
+    ``share``. ``leaves`` has a column for each level of the tree, and tokens.
 
     ``weights`` names nodes by their path. Children that it does not name
     weigh as much as they hold, relative to their siblings, and share what the
     named ones leave of a total of one. If these leave nothing, the unnamed ones
     get the part of the budget that they hold of all tokens.
     """
-    out: dict[tuple, float] = {}
-
-    def hand_down(path: tuple, amount: float, leaves: dict[tuple, float]) -> None:
-        if path in leaves:
-            out[path] = amount
-            return
-        children: dict[tuple, dict[tuple, float]] = {}
-        for leaf, tokens in leaves.items():
-            children.setdefault(leaf[: len(path) + 1], {})[leaf] = tokens
-        holds = {c: sum(x.values()) for c, x in children.items()}
-        named = sum(weights[c] for c in children if c in weights)
-        unnamed = sum(h for c, h in holds.items() if c not in weights) or 1.0
-        free = 1.0 - named
-        if free < 1e-9:  # the named weights, summed in floating point, are all
-            free = named * unnamed / (sum(h for c, h in holds.items() if c in weights) or 1.0)
-        parts = {c: (weights.get(c, free * h / unnamed), h * epochs) for c, h in holds.items()}
-        for child, part in share_out(amount, parts).items():
-            hand_down(child, part, children[child])
-
-    if supply:
-        hand_down((), min(budget, epochs * sum(supply.values())), dict(supply))
-    return out
+    levels = [c for c in leaves.columns if c != "tokens"]
+    held = float(leaves.agg(F.sum("tokens")).first()[0] or 0)
+    shares = None
+    for k in range(1, len(levels) + 1):
+        path = levels[:k]
+        parent = F.to_json(F.struct(*path[:-1])) if k > 1 else F.lit("")
+        nodes = leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("holds")).select("holds", F.to_json(F.struct(*path)).alias("node"), parent.alias("parent"))
+        rows = [(*p, float(w)) for p, w in weights.items() if len(p) == k]
+        named = leaves.sparkSession.createDataFrame(rows, ", ".join(f"{c} string" for c in path) + ", named double")
+        nodes = nodes.join(F.broadcast(named.select(F.to_json(F.struct(*path)).alias("node"), "named")), "node", "left")
+        family = Window.partitionBy("parent")
+        of = lambda which, what: F.coalesce(F.sum(F.when(which, F.col(what))).over(family), F.lit(0.0))
+        known, unknown = F.col("named").isNotNull(), F.col("named").isNull()
+        left = 1 - of(known, "named")
+        # named weights, summed in floating point, can be all
+        free = F.when(left < 1e-9, of(known, "named") * F.coalesce(F.try_divide(of(unknown, "holds"), of(known, "holds")), F.lit(1.0))).otherwise(left)
+        weight = F.coalesce("named", free * F.try_divide(F.col("holds"), of(unknown, "holds")), F.lit(0.0))
+        nodes = nodes.select("node", "parent", weight.alias("weight"), (F.col("holds") * epochs).alias("capacity"))
+        if shares is None:
+            nodes = nodes.withColumn("budget", F.lit(min(fraction, float(epochs)) * held))
+        else:
+            nodes = nodes.join(shares.select(F.col("node").alias("parent"), F.col("share").alias("budget")), "parent")
+        shares = share_out(nodes)
+    return shares
 
 
 def mix(
-    docs: DataFrame, tree: Sequence[Column], tokens: Column, weights: Mapping[tuple, float], fraction: float, epochs: int = 1, seed: int = 0, max_leaves: int = 100_000
+    docs: DataFrame, tree: Sequence[Column], tokens: Column, weights: Mapping[tuple, float], fraction: float, path: str, epochs: int = 1, seed: int = 0
 ) -> DataFrame:
     """The chosen rows of ``docs`` as struct ``doc``, each with ``tokens`` and
     ``times``, how many epochs use it.
@@ -82,7 +93,7 @@ def mix(
     ``fraction`` is the budget relative to all tokens. ``tree`` gives a row's
     path of text values; null is a value of its own. A leaf ends with the
     document that brings it nearest to its budget. Rows without tokens are not
-    chosen. The tree's leaves, at most ``max_leaves``, are planned together.
+    chosen. What each leaf holds and gives is written below ``path``.
     """
     names = [f"level{i}" for i in range(len(tree))]
     placed = docs.select(
@@ -92,28 +103,24 @@ def mix(
         F.xxhash64(*docs.columns).alias("row"),
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
     ).where("tokens > 0")
-    held = placed.groupBy("leaf", *names).agg(F.sum("tokens").alias("tokens")).limit(max_leaves + 1).collect()
-    if len(held) > max_leaves:
-        raise ValueError(f"the tree has more than {max_leaves} leaves")
-    supply = {tuple(r[n] for n in names): float(r.tokens) for r in held}
-    share = budgets(supply, weights, fraction * sum(supply.values()), epochs)
-    plan = []
-    for r in held:
-        path = tuple(r[n] for n in names)
-        whole = min(epochs, int(share[path] // supply[path]))
-        plan.append((r.leaf, whole, share[path] - whole * supply[path]))
-    spark = docs.sparkSession
-    leaves = spark.createDataFrame(plan, "leaf string, whole int, rest double")
+    held = materialize(placed.groupBy("leaf", *names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")), path)
+    shares = budgets(held.select(*names, "tokens"), weights, fraction, epochs)
+    whole = F.least(F.lit(epochs), F.floor(F.col("share") / F.col("tokens") * (1 + 1e-12))).cast("int")
+    plan = held.join(shares, held["leaf"] == shares["node"]).withColumn("whole", whole).select(
+        "leaf", "whole", (F.col("share") - F.col("whole") * F.col("tokens")).alias("rest"), (1 + F.floor(F.col("rows") / RANGE_ROWS)).alias("ranges")
+    )
+    leaves = materialize(plan, path)
+    sized = F.broadcast if leaves.count() <= SMALL else lambda df: df
     order = F.xxhash64("row", F.lit(seed), "whole")  # each epoch has its own
-    at = F.shiftrightunsigned(order, 50).cast("int")  # one of RANGES
-    ordered = placed.join(F.broadcast(leaves), "leaf").withColumn("order", order).withColumn("range", at)
+    at = F.shiftright(F.shiftrightunsigned(order, 33) * F.col("ranges"), 31)
+    ordered = placed.join(sized(leaves), "leaf").withColumn("order", order).withColumn("range", at)
     sums = ordered.groupBy("leaf", "range").agg(F.sum("tokens").alias("sum"), F.first("rest").alias("rest"))
     before = F.sum("sum").over(Window.partitionBy("leaf").orderBy("range")) - F.col("sum")
     last = (
         sums.withColumn("before", before).where("before <= rest and before + sum > rest")
         .select("leaf", F.col("range").alias("last"), "before")
     )  # one row for each leaf
-    cut = ordered.join(F.broadcast(last), "leaf", "left")
+    cut = ordered.join(sized(last), "leaf", "left")
     inside = cut.where("range = last")
     upto = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("order", "row").rowsBetween(Window.unboundedPreceding, 0))
     taken = inside.withColumn("upto", upto + F.col("before")).withColumn("more", (F.col("upto") - F.col("tokens") / 2 <= F.col("rest")).cast("int"))
@@ -134,7 +141,8 @@ def mix_documents(docs: DataFrame, fraction: float, epochs: int, seed: int = 0)
     its form; four bytes count as a token."""
     size = F.octet_length("text")
     form = F.when(size < 1000, "short").when(size < 5000, "medium").otherwise("long")
-    return mix(docs, [form, F.col("lang"), F.col("source")], F.ceil(size / 4), WEIGHTS, fraction, epochs, seed)
+    path = run_dir(docs.sparkSession, "mixing")
+    return mix(docs, [form, F.col("lang"), F.col("source")], F.ceil(size / 4), WEIGHTS, fraction, path, epochs, seed)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
