@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from indexkit.sources.tables import materialize, run_dir, table_path
 
-RANGE_ROWS = 2000  # rows of a leaf that one range holds on average
+RANGE_ROWS = 20  # rows of a leaf that one range holds on average
 SMALL = 100_000  # leaves up to which their plan is broadcast
 
 
