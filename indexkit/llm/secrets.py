@@ -10,7 +10,7 @@ part. All of it is Spark's own functions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,6 +57,39 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 LEDGER = f"blob string, scanned array<string>, spans {SPANS}"
+GAPS = "array<struct<start: int, end: int>>"
+BLOCK = 256  # items whose results are gathered together
+PIECE = 1024  # code points in a piece of a text that is masked
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column, Column]], finish: Callable[[Column, Column], Column]) -> Column:
+    """Walk over ``items`` with a place in the text that starts at 0.
+
+    ``step(at, item)`` gives the next place, whether the item has a result, and
+    the result; ``finish(at, results)`` gets the last place and all results, an
+    array of type ``kind``. Growing an array copies it, so results are gathered
+    in blocks, and the time stays near the number of items.
+    """
+
+    def add(state: Column, item: Column) -> Column:
+        at, some, result = step(state.at, item)
+        return F.struct(at.alias("at"), F.when(some, F.concat(state.found, F.array(result))).otherwise(state.found).alias("found"))
+
+    def block(state: Column, part: Column) -> Column:
+        start = F.struct(state.at.alias("at"), F.array().cast(kind).alias("found"))
+        return F.aggregate(part, start, add, lambda s: F.struct(s.at.alias("at"), F.concat(state.found, F.array(s.found)).alias("found")))
+
+    def walk(whole: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(whole) / BLOCK).cast("int")), lambda i: F.slice(whole, i * BLOCK + 1, BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+        return F.aggregate(parts, start, block, lambda s: finish(s.at, F.flatten(s.found)))
+
+    return bound(items, walk)
 
 
 def spans(text: Column, rule: Rule) -> Column:
@@ -70,14 +103,12 @@ def spans(text: Column, rule: Rule) -> Column:
     sizes = F.zip_with(whole, value, lambda w, v: F.struct(F.length(w).alias("whole"), F.length(v).alias("value")))
     steps = F.zip_with(F.split(text, rule.pattern, -1), sizes, lambda p, s: F.struct(F.length(p).alias("gap"), s.whole.alias("whole"), s.value.alias("value")))
 
-    def add(state: Column, s: Column) -> Column:
-        start = state.at + s.gap
+    def step(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        start = at + s.gap
         end = start + F.coalesce(s.whole, F.lit(0))
-        new = F.array(F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(s.value >= rule.shortest, F.concat(state.found, new)).otherwise(state.found).alias("found"))
+        return end, s.value >= rule.shortest, F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(steps, start, add, lambda s: s.found)).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(rule.pattern), running(steps, SPANS, step, lambda _, found: found)).otherwise(F.array().cast(SPANS))
 
 
 def scan(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -120,15 +151,28 @@ def find(docs: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> DataFra
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each span, or group of overlapping ones, replaced."""
-    def step(state: Column, s: Column) -> Column:
-        before = F.concat(state.out, F.substring(text, state.at + 1, s.start - state.at), F.lit(mark))
-        out = F.when(s.start >= state.at, before).otherwise(state.out)
-        return F.struct(F.greatest(state.at, s.end).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    """The text with each span, or group of overlapping ones, replaced.
+
+    What lies between spans is put together from short pieces of the text, so
+    texts with very many secrets take no longer for their length. Null texts
+    stay null.
+    """
+
+    def step(at: Column, s: Column) -> tuple[Column, Column, Column]:
+        return F.greatest(at, s.end), s.start >= at, F.struct(at.alias("start"), s.start.alias("end"))
+
+    def masked(pieces: Column) -> Column:
+        def cut(gap: Column) -> Column:
+            first = F.floor(gap.start / PIECE).cast("int")
+            around = F.slice(pieces, first + 1, F.floor(gap.end / PIECE).cast("int") - first + 1)
+            return F.substring(F.array_join(around, ""), gap.start % PIECE + 1, gap.end - gap.start)
+
+        rest = lambda at: F.array(F.struct(at.alias("start"), F.greatest(at, F.length(text)).alias("end")))
+        gaps = running(spans, GAPS, step, lambda at, found: F.concat(found, rest(at)))
+        return F.array_join(F.transform(gaps, cut), mark)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, bound(pieces, masked)).otherwise(text)
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

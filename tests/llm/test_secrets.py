@@ -91,3 +91,16 @@ def test_overlapping_spans(spark, spans, masked):
 
     df = spark.createDataFrame([("abcd", spans)], "text string, spans array<struct<kind: string, start: int, end: int>>")
     assert df.select(redact(F.col("text"), F.col("spans"))).first()[0] == masked
+
+
+def test_a_text_with_very_many_secrets(spark, scratch):
+    import time
+
+    from pyspark.sql import functions as F
+
+    docs = spark.createDataFrame([("é token=abcdefgh, " * 100_000 + "end",)], "text string")
+    start = time.monotonic()
+    row = find(docs, scratch).select(F.size("spans").alias("n"), F.col("spans")[99_999].alias("last"), redact(F.col("text"), F.col("spans")).alias("masked")).first()
+    assert row.n == 100_000 and (row["last"].start, row["last"].end) == (99_999 * 18 + 2, 99_999 * 18 + 16)
+    assert row.masked == "é [secret], " * 100_000 + "end"
+    assert time.monotonic() - start < 120  # far less than the square of their number would take
