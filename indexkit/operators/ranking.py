@@ -16,19 +16,27 @@ def same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return cond
 
 
-def add_rank(df: DataFrame, value: str, by: Sequence[str], *, descending: bool = False) -> DataFrame:
-    """Add ``rank``, one plus the number of the group's rows with a better
-    ``value``, and ``ranked``, how many of them have a value at all.
+def value_ranks(df: DataFrame, value: str, by: Sequence[str], *, descending: bool = False) -> DataFrame:
+    """Each distinct non-NULL ``value`` of a group with ``n``, the rows that
+    have it, and ``rank``, one plus the number of rows with a better one.
 
-    Equal values share a rank; a NULL value has none. Rows are counted by
-    value before the window, so it sees each distinct value of a group once,
+    Rows are counted by value before the window, so it sees each value once,
     however many rows share it.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
     order = F.col(value).desc() if descending else F.col(value)
-    w = Window.partitionBy(*by)
-    upto = F.sum("n").over(w.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    ranks = counts.select(*[F.col(k).alias(f"_{k}") for k in [*by, value]], (upto - F.col("n") + 1).alias("rank"))
+    upto = F.sum("n").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return counts.withColumn("rank", upto - F.col("n") + 1)
+
+
+def add_rank(df: DataFrame, value: str, by: Sequence[str], *, descending: bool = False) -> DataFrame:
+    """Add ``rank``, one plus the number of the group's rows with a better
+    ``value``, and ``ranked``, how many of them have a value at all.
+
+    Equal values share a rank; a NULL value has none.
+    """
+    counts = value_ranks(df, value, by, descending=descending)
+    ranks = counts.select(*[F.col(k).alias(f"_{k}") for k in [*by, value]], "rank")
     totals = counts.groupBy(*[F.col(k).alias(f"_{k}") for k in by]).agg(F.sum("n").alias("ranked"))
     ranked = df.join(ranks, same(df, ranks, [*by, value]), "left").select(*[df[c] for c in df.columns], "rank")
     return ranked.join(totals, same(ranked, totals, by), "left").select(*ranked.columns, F.coalesce("ranked", F.lit(0)).alias("ranked"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from indexkit.functions.labels import month_name
 from indexkit.operators.series import assign_periods, complete_period_means, first_rows, period_counts, seasonal_anomaly, seasonal_baseline
-from indexkit.operators.stats import coverage, describe, linear_trend, trend_grid, trend_values
+from indexkit.operators.stats import coverage, describe, linear_trend, trend_break, trend_grid, trend_values
 from indexkit.plans.common import BASE_YEARS, SEASON_PERIODS, Tables
 
 MEASURES = ["extent_mkm2", "anomaly_mkm2"]
@@ -43,6 +43,15 @@ def extent_trend(ice: DataFrame) -> DataFrame:
     )
 
 
+def break_years(ice: DataFrame) -> DataFrame:
+    """The year that best splits each region's yearly extent into two trends,
+    for regions with at least ten complete years."""
+    return trend_break(annual_complete(ice), "year", "extent", by=["region"]).select(
+        "region", "n", F.col("split").alias("break_year"), (F.col("slope_before") * 10).alias("decade_before"),
+        (F.col("slope_after") * 10).alias("decade_after"), F.col("error_one").alias("error_one_line"), F.col("error_two").alias("error_two_lines"),
+    )
+
+
 def navigation_windows(ice: DataFrame, open_below: float = OPEN_BELOW) -> DataFrame:
     """The longest run of open months in each year with an extent for all
     twelve (the earliest of equal ones), and how its length varies by region.
@@ -112,6 +121,11 @@ def ice_extent_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extent_trend(_ice(spark, tables_dir))
 
 
+def ice_break_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each region's ice trend broke, and the trends on both sides."""
+    return break_years(_ice(spark, tables_dir))
+
+
 def ice_trend_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted trend values at each observed complete year."""
     a = annual_complete(_ice(spark, tables_dir))
