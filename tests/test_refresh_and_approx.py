@@ -4,6 +4,8 @@ bound."""
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import duckdb
 
 from indexkit.plans.common import Tables
@@ -36,10 +38,24 @@ def test_refresh_equals_full_rescore(spark, tmp_path):
     # a second run over the same folder replaces rows; no key repeats
     again = refresh_changed(spark, t, base, NOW)
     assert again.count() == out.count() == len(keyed(again))
+    rescored = lambda: {r.corridor for r in spark.read.parquet(latest_version(spark, f"{base}/rescored")).select("corridor").distinct().collect()}
+    assert rescored() == set()  # the same data once more
     metrics = spark.read.schema(CORRIDOR_METRICS.schema).parquet(latest_version(spark, f"{base}/corridor_metrics"))
     assert metrics.count() == metrics.select("corridor", "year", "month").distinct().count() == out.count()
 
 
+    # one corridor's routes change, and one corridor is new
+    from pyspark.sql import functions as F
+
+    one = t.route_economics.where("route = 'NSR' and distance_nm > 100").agg(F.min("corridor")).first()[0]
+    routes = t.route_economics.withColumn("distance_nm", F.when(F.col("corridor") == one, F.col("distance_nm") - 50).otherwise(F.col("distance_nm")))
+    routes = routes.unionByName(routes.limit(1).withColumn("corridor", F.lit("NEW")))
+    changed = SimpleNamespace(**{n: getattr(t, n) for n in ("ice_lines", "ice_extent", "shipping_reports", "shipping_stats", "sanction_counts")}, route_economics=routes)
+    last = keyed(refresh_changed(spark, changed, base, NOW))
+    assert rescored() == {one, "NEW"}
+    assert {k[0] for k in last if last[k] != got.get(k)} == {one, "NEW"}
+
+
 def test_approximate_quartiles_within_rank_bound(spark):
     folder = f"{data_dir()}/sf0.01"
     approx = ice_describe_approx(spark, folder).collect()
