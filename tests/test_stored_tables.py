@@ -3,14 +3,18 @@ All rows are made up for the tests."""
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
+
 from indexkit.operators.series import complete_period_means
 from indexkit.operators.stats import correlation
+from indexkit.plans.common import WINDOW
 from indexkit.plans.composite import composite_scores, ice_index_frame
-from indexkit.plans.ingest import load_landed_files
+from indexkit.plans.ingest import load_ice, load_landed_files
 from indexkit.plans.store import refresh_changed
-from indexkit.sources.tables import ICE_EXTENT, ICE_LINES, ROUTE_ECONOMICS, SANCTION_COUNTS, SHIPPING_REPORTS, SHIPPING_STATS, latest_version, read_csv, write_csv
+from indexkit.sources.tables import ICE_EXTENT, ICE_LINES, ROUTE_ECONOMICS, SANCTION_COUNTS, SHIPPING_REPORTS, SHIPPING_STATS, latest_version, read_csv, write_csv, write_version
 
 NOW = datetime(2025, 1, 1)
 
@@ -94,3 +98,32 @@ def test_split_files_keep_their_line_numbers(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert found == sorted((n, i + 1, x) for n, lines in texts.items() for i, x in enumerate(lines))
+
+
+def test_reads_of_the_scored_years_skip_row_groups(spark, tmp_path):
+    """Row groups are made small for the test, so that few rows fill many."""
+
+    def groups(version):
+        """How many row groups there are, and how many can hold a scored year."""
+        found = []
+        for f in Path(version).glob("*.parquet"):
+            meta = pq.ParquetFile(f).metadata
+            years = [meta.row_group(i).column(0).statistics for i in range(meta.num_row_groups)]
+            found += [s.min <= WINDOW[1] and s.max >= WINDOW[0] for s in years]
+        return len(found), sum(found)
+
+    rows = spark.range(60 * 45 * 12).selectExpr(
+        "int(1980 + id div 12 % 45) as year", "int(1 + id % 12) as month", "concat('R', id div 540) as region", "cast(rand(1) * 10 as decimal(8,4)) as extent_mkm2",
+        "cast(null as decimal(8,4)) as anomaly_mkm2", "cast(null as string) as source", "timestamp_ntz'2025-01-01' as loaded_at",
+    )
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.block.size", "8192")
+    try:
+        load_ice(spark, spark.createDataFrame([], ICE_LINES.schema), rows, NOW, table_path=f"{tmp_path}/ice")
+        by_region = write_version(rows.repartition(4, "region"), f"{tmp_path}/by_region")
+    finally:
+        hadoop.unset("parquet.block.size")
+    total, kept = groups(latest_version(spark, f"{tmp_path}/ice"))
+    unsorted, needed = groups(by_region)
+    # the scored years are a quarter of all
+    assert total >= 20 and kept <= 0.35 * total and needed >= 0.7 * unsorted
