@@ -14,7 +14,7 @@ from indexkit.sources.tables import run_dir, table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that importance resampling accepts."""
+    """Documents that importance resampling accepts; none without words."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return quality.select_good(docs, labels, run_dir(spark, "quality")).select("doc.*")
 
@@ -29,20 +29,22 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret."""
-    found = secrets.find(docs, run_dir(spark, "secrets"))
-    masked = found.withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
+    """All documents, with a mark in place of each secret. Null texts stay null."""
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])  # whatever they are called
+    found = secrets.find(docs.select("text", others.alias("doc")), run_dir(spark, "secrets"))
+    masked = found.select("doc", secrets.redact(F.col("text"), F.col("spans")).alias("text")).select("text", "doc.*")
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the tokens, as near to the target weights as they allow."""
+    """Nine tenths of the tokens, as near to the target weights as they allow.
+    Null and empty texts have no tokens and go."""
     return mixing.mix_documents(docs, 0.9, 1).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and digests of them and of the text they
-    decode to."""
+    decode to. Null texts count as empty."""
     return byte_bpe.encoded_digests(docs)
 
 
