@@ -1,15 +1,16 @@
 """Near-duplicate documents by SimHash and an index on fingerprint bytes.
 
 A fingerprint has 8 bytes. Two fingerprints that differ in at most 4 bits
-agree in at least 4 bytes, position by position. So the inverted index has a
-posting for each choice of 4 positions and the bytes there: two fingerprints
-meet in a posting exactly where their count of shared bytes reaches the
-minimum. There the differing bits are counted.
+agree in at least 4 bytes, position by position. The inverted index has a
+posting for each choice of 3 positions and the bytes there. For each pair that
+meets in a posting, the bytes that it shares are tallied over all positions.
+Pairs with fewer than the minimum are left, and the differing bits of the
+others are counted.
 
 Only distinct fingerprints are indexed, so copies cost nothing. A posting's
 members are compared in blocks of arrays, and of the links found only those
-are kept that join two groups, so a dense group gives no list of pairs. Four
-fixed bytes leave 32 bits, which bounds how many fingerprints near one text a
+are kept that join two groups, so a dense group gives no list of pairs. Three
+fixed bytes leave 40 bits, which bounds how many fingerprints near one text a
 posting can hold, whatever the number of documents.
 """
 
@@ -59,11 +60,18 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "doc_id long, fingerprint long")
 
 
+def shared_bytes(differing: np.ndarray) -> np.ndarray:
+    """In how many bytes two fingerprints agree, from the bits that differ."""
+    low = np.uint64(0x7F7F7F7F7F7F7F7F)
+    return 8 - np.bitwise_count(((differing & low) + low | differing) & ~low)  # a bit for each byte that is not zero
+
+
 def link_postings(posting: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join near fingerprints into groups, within each posting.
 
-    ``posting`` is sorted. Every pair in a posting is compared; a link between
-    two that are already in one group is left out.
+    ``posting`` is sorted. Shared bytes are tallied for every pair in a posting,
+    and pairs with enough of them are verified bit by bit. A link between two
+    that are already in one group is left out.
     """
     prints, parent = prints.view(np.uint64), np.arange(len(prints))
 
@@ -74,7 +82,9 @@ def link_postings(posting: np.ndarray, prints: np.ndarray, max_bits: int) -> lis
 
     links, at, step = [], np.arange(len(prints)), 1
     while len(at := at[at + step < len(prints)]) and len(at := at[posting[at] == posting[at + step]]):
-        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
+        differing = prints[at] ^ prints[at + step]
+        enough = np.flatnonzero(shared_bytes(differing) >= 8 - max_bits)
+        near = at[enough[np.bitwise_count(differing[enough]) <= max_bits]]
         near = near[parent[near] != parent[near + step]]
         for i in near.tolist():
             a, b = top(i), top(i + step)
@@ -92,24 +102,30 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     of each other, directly or through others."""
     if not 0 <= max_bits < 8:
         raise ValueError("max_bits must leave at least one of eight bytes equal")
-    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - max_bits)]
+    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), max(1, 7 - max_bits))]
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
     index = prints.select("fingerprint", F.explode(keys).alias("posting")).repartition("posting").sortWithinPartitions("posting")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # parts of a posting that may go on
 
-        def found(posting: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+        def found() -> pa.RecordBatch:
+            posting, own = (np.concatenate([np.zeros(0, np.int64), *c]) for c in (zip(*held, strict=True) if held else ((), ())))
             links = np.array(link_postings(posting, own, max_bits), np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([own[links[:, 0]], own[links[:, 1]]], ["a", "b"])
 
         for batch in batches:
-            posting, own = (np.concatenate([h, batch[c].to_numpy()]) for h, c in zip(held, ("posting", "fingerprint"), strict=True))
-            whole = np.searchsorted(posting, posting[-1]) if len(posting) else 0  # the last one may go on
-            held = [posting[whole:], own[whole:]]
-            yield found(posting[:whole], own[:whole])
-        yield found(*held)
+            posting, own = (batch[c].to_numpy() for c in ("posting", "fingerprint"))
+            if not len(posting):
+                continue
+            last = np.searchsorted(posting, posting[-1])
+            if last or held and held[-1][0][-1] != posting[0]:
+                held.append((posting[:last], own[:last]))
+                yield found()
+                held = []
+            held.append((posting[last:], own[last:]))
+        yield found()
 
     return index.mapInArrow(run, "a long, b long")
 
