@@ -59,3 +59,9 @@ def test_ranks_under_other_weights(spark):
     mean = {r.corridor: r.mean_rank for r in found.where("year = 2020").collect()}
     assert mean["A"] == pytest.approx(1 + (455 - ties) / 2 / 455) and mean["B"] == pytest.approx(1 + 2 * (455 - ties) / 2 / 455)
     assert {r.top_share for r in found.collect()} == {0.0}
+
+
+def test_ranks_under_other_weights_need_no_join(spark):
+    """A join with the ranks of all scores could be broadcast through the driver."""
+    plan = rank_sensitivity(runs(spark, [(1, 1, "A", 2020, None, "0.2", "0.8", None, 0)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "MapInArrow" in plan
