@@ -184,3 +184,11 @@ def test_conform_fills_defaults_and_rounds(spark):
     assert r["ice_index"] == Decimal("0.1235") and r["score"] is None
     assert (r["w_ice"], r["w_trade"], r["w_route"], r["w_geo"]) == (Decimal("0.300"), Decimal("0.250"), Decimal("0.250"), Decimal("0.200"))
     assert r["calculated_at"] == NOW and r["month"] is None
+
+
+def test_text_is_sorted_only_after_it_is_dealt_out(spark):
+    """A sort below the shuffle would hold a whole split of a compressed file."""
+    lines = spark.createDataFrame([("d/R/N_01_extent_v4.0.csv", 1, "year,extent", datetime(2024, 1, 1))], ICE_LINES.schema)
+    for found in (il.resolve_headers(lines), batch_winners(il.clean_rows(il.classify_lines(lines)).withColumnsRenamed({"extent": "extent_mkm2"}).withColumn("anomaly_mkm2", F.lit(0.0)))):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Exchange") > plan.rindex("SortAggregate")
