@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from indexkit.plans.ingest import batch_series, load_ice, upsert_ice
+from indexkit.plans.ingest import batch_series, batch_winners, load_ice, upsert_ice
 from indexkit.plans.shipping import latest_reports, upsert_shipping
 from indexkit.plans.store import metrics_rows, store_metrics
 from indexkit.sources import ice_lines as il
@@ -192,3 +192,9 @@ def test_text_is_sorted_only_after_it_is_dealt_out(spark):
     for found in (il.resolve_headers(lines), batch_winners(il.clean_rows(il.classify_lines(lines)).withColumnsRenamed({"extent": "extent_mkm2"}).withColumn("anomaly_mkm2", F.lit(0.0)))):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.index("Exchange") > plan.rindex("SortAggregate")
+
+
+def test_landed_text_is_read_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("year,extent\n")
+    plan = il.read_line_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
