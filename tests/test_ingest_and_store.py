@@ -198,3 +198,20 @@ def test_landed_text_is_read_once(spark, tmp_path):
     (tmp_path / "a.csv").write_text("year,extent\n")
     plan = il.read_line_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan text") == 1
+
+
+def test_small_landed_files_are_not_opened_as_text(spark, tmp_path):
+    """Opening a file as text takes far longer than reading a small one whole."""
+    for name, text in {"a": b"\xef\xbb\xbfyear\n1", "b": b"", "c": b"\n", "d": b"x\r\n\r\n"}.items():
+        (tmp_path / name).write_bytes(text)
+    df = il.read_line_files(spark, str(tmp_path))
+    assert sorted((r.file_name, r.line_no, r.line) for r in df.collect()) == [("a", 1, "year"), ("a", 2, "1"), ("c", 1, ""), ("d", 1, "x"), ("d", 2, "")]
+    assert "FileScan binaryFile" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_filter_on_the_reason_parses_no_line_again(spark):
+    lines = spark.createDataFrame([("d/R/N_01_extent_v4.0.csv", 1, "year,extent", datetime(2024, 1, 1))], ICE_LINES.schema)
+    classified = il.classify_lines(lines)
+    for found in (il.clean_rows(classified), il.rejected_lines(classified)):
+        filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+        assert filters and not any("split(" in x for x in filters)
