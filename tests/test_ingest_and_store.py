@@ -215,3 +215,18 @@ def test_a_filter_on_the_reason_parses_no_line_again(spark):
     for found in (il.clean_rows(classified), il.rejected_lines(classified)):
         filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
         assert filters and not any("split(" in x for x in filters)
+
+
+def test_large_tables_are_dealt_out_in_parts_of_limited_size(spark, monkeypatch):
+    """Parts are made small for the test, so that few rows fill many."""
+    monkeypatch.setattr("indexkit.sources.tables.PART_ROWS", 10)
+    rows = [("d/R/N_01_extent_v4.0.csv", 1, "year,extent", NOW), *[(f"d/R{i}/N_01_extent_v4.0.csv", n, t, NOW) for i in range(100) for n, t in ((1, "year,extent"), (2, "2001,7.5"))]]
+    lines = spark.createDataFrame(rows, ICE_LINES.schema)
+    target = spark.createDataFrame([(2001, 1, "R5", Decimal("1.0000"), None, "kept", NOW), (1999, 1, None, Decimal("2.0000"), None, "kept", NOW)], ICE_EXTENT.schema)
+    clean = il.clean_rows(il.classify_lines(lines, lines.count())).withColumnRenamed("extent", "extent_mkm2").withColumn("anomaly_mkm2", F.lit(None).cast("double"))
+    assert clean.rdd.getNumPartitions() == 21
+    table = upsert_ice(target, batch_winners(clean, 100), NOW, 102)
+    assert table.rdd.getNumPartitions() == 11
+    found = {(r.year, r.region): (float(r.extent_mkm2), r.source) for r in table.collect()}
+    assert len(found) == table.count() == 101
+    assert found[2001, "R5"] == (7.5, "kept") and found[1999, None] == (2.0, "kept") and found[2001, "R6"][0] == 7.5
