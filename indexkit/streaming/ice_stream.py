@@ -27,7 +27,7 @@ from indexkit.operators.upsert import latest_per_key
 from indexkit.plans.common import BASE_YEARS
 from indexkit.plans.ingest import ICE_KEY, WINNER_ORDER, upsert_ice
 from indexkit.sources import ice_lines as il
-from indexkit.sources.tables import ICE_LINES
+from indexkit.sources.tables import ICE_LINES, deal_out
 from indexkit.streaming.parts import Parts
 
 WINNER_COLS = [*ICE_KEY, "file_modified", "file_name", "line_no", "extent_mkm2"]
@@ -38,7 +38,7 @@ def merge_baselines(parts: DataFrame) -> DataFrame:
 
 
 def merge_winners(parts: DataFrame) -> DataFrame:
-    return latest_per_key(parts, ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
+    return latest_per_key(deal_out(parts, parts.count(), *ICE_KEY), ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
 
 
 class IceStreamState:
@@ -51,7 +51,7 @@ class IceStreamState:
         self.initial_target, self.now = initial_target, now
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clean = il.clean_rows(il.classify_lines(batch.select(*ICE_LINES.columns))).withColumnRenamed("extent", "extent_mkm2").cache()
+        clean = il.clean_rows(il.classify_lines(batch.select(*ICE_LINES.columns), batch.count())).withColumnRenamed("extent", "extent_mkm2").cache()
         try:
             sums = clean.where(F.col("year").between(*BASE_YEARS)).select("region", "month", F.col("extent_mkm2").alias("total"), F.lit(1).cast("long").alias("n"))
             self.baseline.append(merge_baselines(sums), batch_id)
@@ -73,7 +73,7 @@ class IceStreamState:
             return self.initial_target
         mean = F.try_divide(F.col("total"), F.col("n"))
         scored = winners.join(self.baseline.read(until), ["region", "month"], "left").withColumn("anomaly_mkm2", F.col("extent_mkm2") - mean)
-        return upsert_ice(self.initial_target, scored, self.now)
+        return upsert_ice(self.initial_target, scored, self.now, self.winners.stored(until).count() + self.initial_target.count())
 
 
 def start_ice_stream(

@@ -28,15 +28,20 @@ class Parts:
         """The newest batch with a part, or -1."""
         return max([_batch(v) for v in committed_versions(self.spark, f"{self.path}/parts")], default=-1)
 
-    def read(self, until: int | None = None) -> DataFrame | None:
-        """The merged rows of all batches, or of those up to ``until``; None
-        before the first."""
+    def stored(self, until: int | None = None) -> DataFrame | None:
+        """The rows to merge, as they are stored; see ``read``."""
         until = self.last() if until is None else until
         merged = [v for v in committed_versions(self.spark, f"{self.path}/merged") if _batch(v) <= until][-1:]
         start = _batch(merged[0]) if merged else -1
         later = [v for v in committed_versions(self.spark, f"{self.path}/parts") if start < _batch(v) <= until]
         paths = [*[f"{self.path}/merged/{v}" for v in merged], *[f"{self.path}/parts/{v}" for v in later]]
-        return self.merge(self.spark.read.parquet(*paths)) if paths else None
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self, until: int | None = None) -> DataFrame | None:
+        """The merged rows of all batches, or of those up to ``until``; None
+        before the first."""
+        rows = self.stored(until)
+        return None if rows is None else self.merge(rows)
 
     def compact(self, until: int | None = None) -> None:
         """Write the merged rows so far, so that readers need fewer parts."""
