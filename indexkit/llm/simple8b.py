@@ -18,17 +18,18 @@ ESCAPE = 14
 
 def encode(values: np.ndarray) -> bytes:
     """One block of unsigned integers of up to 64 bits."""
-    values = values.astype(np.uint64)
     n = len(values)
-    select = np.full(n, ESCAPE, np.int8)
+    bits = int(values.max()).bit_length() if n else 0
+    widest = min((s for s in range(ESCAPE) if WIDTHS[s] >= bits), default=ESCAPE)  # holds any of the values
+    select = np.full(n, widest, np.int8)
     wider = np.zeros(n + 1 + COUNTS[0], np.uint32)
-    for s in range(ESCAPE - 1, -1, -1):  # the fullest word that fits wins
-        np.cumsum(values >= np.uint64(1 << int(WIDTHS[s])), out=wider[1 : n + 1])
+    for s in range(widest - 1, -1, -1):  # the fullest word that fits wins
+        np.cumsum(values >= values.dtype.type(1 << int(WIDTHS[s])), out=wider[1 : n + 1])
         wider[n + 1 :] = wider[n]
         fits = wider[COUNTS[s] : COUNTS[s] + n] == wider[:n]
-        select[fits] = s
         if not fits.any():
             break
+        select -= fits  # what fits a fuller word fits all the others
     steps = COUNTS[select].tolist()
     starts, at = [], 0
     while at < n:
@@ -36,15 +37,17 @@ def encode(values: np.ndarray) -> bytes:
         at += steps[at]
     starts = np.array(starts, np.int64)
     select = select[starts]
-    padded = np.concatenate([values, np.zeros(COUNTS[0], np.uint64)])
+    padded = np.concatenate([values, np.zeros(COUNTS[0], values.dtype)])
     words = select.astype(np.uint64) << np.uint64(60)
     for s in np.unique(select):
-        own = select == s
+        own = np.flatnonzero(select == s)
         if s == ESCAPE:
-            words[own] |= np.arange(own.sum(), dtype=np.uint64)
+            words[own] |= np.arange(len(own), dtype=np.uint64)
             continue
+        held, first = words[own], starts[own]
         for k in range(COUNTS[s]):
-            words[own] |= padded[starts[own] + k] << np.uint64(k * WIDTHS[s])
+            held |= padded[first + k].astype(np.uint64) << np.uint64(k * WIDTHS[s])
+        words[own] = held
     return np.concatenate([[np.uint64(len(words))], words, values[starts[select == ESCAPE]]]).astype("<u8").tobytes()
 
 
@@ -58,9 +61,10 @@ def decode(block: bytes, n: int) -> np.ndarray:
     out = np.zeros(int(ends[-1]) if n else 0, np.uint64)
     for s in np.unique(select):
         own = select == s
+        held, first = words[own], starts[own]
         mask = np.uint64((1 << int(WIDTHS[s])) - 1)
         for k in range(COUNTS[s]):
-            out[starts[own] + k] = words[own] >> np.uint64(k * WIDTHS[s]) & mask
+            out[first + k] = held >> np.uint64(k * WIDTHS[s]) & mask
         if s == ESCAPE:
-            out[starts[own]] = escaped[out[starts[own]].astype(np.int64)]
+            out[first] = escaped[out[first].astype(np.int64)]
     return out[:n]

@@ -13,17 +13,17 @@ that share an id are spread and ordered by their text's hash.
 from __future__ import annotations
 
 import os
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from indexkit.llm import simple8b
 from indexkit.llm.memo import Memo, slices
@@ -32,56 +32,76 @@ from indexkit.sources.tables import run_dir, table_path
 BLOCKS = "part int, first long, doc_id array<long>, n_tokens array<int>, words binary"
 
 
-@lru_cache(maxsize=1)
-def words_memo(tokenizer: str) -> Memo:
-    """Token ids by word for one tokenizer, kept between a worker's tasks."""
-    own = Tokenizer.from_str(tokenizer)
-    own.encode_special_tokens = True  # in a text, these strings are ordinary text
-
-    pack, tokenize = [struct.Struct(f"<{n}I").pack for n in range(100)], own.model.tokenize
+# ASCII and the letters of Latin-1: the normalizer only makes them small, and
+# the splitter cuts their words into these pieces
+LATIN = "^[!-~À-ÖØ-öø-ÿ]+$"
+PIECE = "('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+)"
+NOTHING = pa.scalar(b"", pa.large_binary())
+
+
+class WordEncoder:
+    """Token ids of words, as 32-bit integers, by one tokenizer."""
+
+    def __init__(self, tokenizer: str) -> None:
+        own = Tokenizer.from_str(tokenizer)
+        own.encode_special_tokens = True  # in a text, these strings are ordinary text
+        self.others = Memo(lambda words: [np.array(e.ids, np.uint32).tobytes() for e in own.encode_batch_fast(words, add_special_tokens=False)], 200_000_000)
+        self.plain = Tokenizer(own.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.last = np.zeros(own.get_vocab_size(), bool)  # ids that end a piece
+        self.last[[i for t, i in own.get_vocab().items() if t.endswith(own.model.end_of_word_suffix)]] = True
+
+    def words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        latin = pc.match_substring_regex(words, LATIN)
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(latin)), PIECE, r" \1")
+        found = encode_lists(pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(spaced)), self.pieces)
+        rest = words.filter(pc.invert(latin)).to_pylist()
+        if not rest:
+            return found
+        known = self.others(rest)
+        both = pa.concat_arrays([found, pa.array([known[w] for w in rest], pa.large_binary())])
+        return both.take(pa.array(np.argsort(np.argsort(~latin.to_numpy(zero_copy_only=False), kind="stable"))))
+
+    def pieces(self, pieces: pa.StringArray) -> pa.LargeBinaryArray:
+        # one text of many pieces takes half the time of as many texts
+        text = " ".join(pieces.to_numpy(zero_copy_only=False))
+        ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.concatenate([[0], 4 * np.flatnonzero(self.last[ids]) + 4])
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
-    def encoded(words: list[bytes]) -> dict[bytes, bytes]:
-        # neither the normalizer nor the splitter changes a word of small ASCII letters
-        plain = [w for w in words if len(w) < len(pack) and w.isalpha() and w.islower()]
-        out = {w: pack[len(t)](*[x.id for x in t]) for w in plain for t in (tokenize(w.decode()),)}
-        rest = [w for w in words if w not in out]
-        found = own.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        return out | {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(rest, found, strict=True)}
 
-    marks = encoded([b".", b","])
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of one tokenizer, kept between a worker's tasks."""
+    return WordEncoder(tokenizer)
 
-    def compute(words: list[bytes]) -> list[bytes]:
-        # a mark after an ASCII letter or digit is always a piece of its own
-        stems = [w[:-1] if w[-1:] in marks and w[-2:-1].isalnum() else w for w in words]
-        new = encoded([w for w in dict.fromkeys(stems) if w not in memo.known])
-        return [(new.get(s) or memo.known.get(s, b"")) + (marks[w[-1:]] if s is not w else b"") for w, s in zip(words, stems, strict=True)]
 
-    memo = Memo(compute, 200_000_000)
-    return memo
+def encode_lists(lists: pa.ListArray, encode: Callable[[pa.StringArray], pa.LargeBinaryArray]) -> pa.LargeBinaryArray:
+    """The joined ids of each list's words; ``encode`` gets each word once."""
+    words = lists.flatten().dictionary_encode()
+    sizes = pc.list_value_length(lists).to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(ends, encode(words.dictionary).take(words.indices)), NOTHING)
 
 
-def lower_words(text: bytes) -> list[bytes]:
-    """A text's words with small ASCII letters, so that fewer differ.
+def small_letters(texts: pa.StringArray) -> pa.StringArray:
+    """Texts with small ASCII letters, so that fewer words differ.
 
     The tokenizer composes letters with marks before it lower-cases them, and
-    some have a composed form only when small. So words with combining marks,
-    whose UTF-8 starts with CC or CD, stay as they are.
+    some have a composed form only when small. So texts with combining marks
+    stay as they are.
     """
-    if b"\xcc" not in text and b"\xcd" not in text:
-        return text.lower().split()
-    return [w if b"\xcc" in w or b"\xcd" in w else w.lower() for w in text.split()]
+    return pc.if_else(pc.match_substring_regex(texts, r"[\x{300}-\x{37f}]"), texts, pc.ascii_lower(texts))
 
 
-def encode_texts(texts: list[bytes], memo: Memo, end_id: int) -> list[bytes]:
+def encode_texts(texts: pa.StringArray, encoder: WordEncoder, end_id: int) -> pa.LargeBinaryArray:
     """Ids of each whole text with ``end_id`` appended, as 32-bit integers.
 
     The tokenizer lower-cases texts and splits them at white space before
     anything else, so words can be encoded one by one.
     """
-    end = np.uint32(end_id).tobytes()
-    cut = [lower_words(t) for t in texts]
-    known = memo(chain.from_iterable(cut))
-    return [b"".join([*[known[w] for w in words], end]) for words in cut]
+    ids = encode_lists(pc.ascii_split_whitespace(small_letters(texts)), encoder.words)
+    return pc.binary_join_element_wise(ids, pa.scalar(np.uint32(end_id).tobytes(), pa.large_binary()), NOTHING)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1) -> None:
@@ -96,25 +116,24 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         .withColumn("tie", F.xxhash64("text"))
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
-        .select(F.spark_partition_id().alias("part"), "doc_id", F.col("text").cast("binary").alias("text"))
+        .select(F.spark_partition_id().alias("part"), "doc_id", "text")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memo, first = words_memo(tokenizer), 0
+        encoder, first = word_encoder(tokenizer), 0
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for a, b in slices(texts):
-                ids = encode_texts(texts[a:b], memo, end_id)
-                sizes = [len(x) // 4 for x in ids]
+            for a, b in slices(batch["text"].to_pylist(), 12_000_000):
+                ids = encode_texts(batch["text"].slice(a, b - a), encoder, end_id)
+                sizes = pc.binary_length(ids).to_numpy() // 4
                 yield pa.RecordBatch.from_pydict({
                     "part": batch["part"][a : a + 1],
                     "first": [first],
                     "doc_id": pa.ListArray.from_arrays([0, b - a], batch["doc_id"].slice(a, b - a)),
                     "n_tokens": pa.array([sizes], pa.list_(pa.int32())),
-                    "words": [simple8b.encode(np.frombuffer(b"".join(ids), np.uint32))],
+                    "words": [simple8b.encode(np.frombuffer(b"".join(ids.to_pylist()), np.uint32))],
                 })
-                first += sum(sizes)
+                first += int(sizes.sum())
 
     rows.mapInArrow(run, BLOCKS).write.parquet(path)
 
