@@ -1,6 +1,7 @@
 """Stored tables over several runs, exact means, exports and landed files.
 All rows are made up for the tests."""
 
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -67,6 +68,15 @@ def test_export_keeps_every_text(spark, tmp_tables):
     assert dict(map(tuple, read_csv(spark, write_csv(df, tmp_tables), df.schema).collect())) == dict(enumerate(texts))
 
 
+def test_exports_are_small_files(spark, tmp_tables, monkeypatch):
+    monkeypatch.setattr("indexkit.sources.tables.PART_ROWS", 1000)
+    df = spark.range(0, 5000, 1, 1).selectExpr("id", "'the same source in every row' AS source")
+    out = write_csv(df, tmp_tables)
+    sizes = [os.path.getsize(f"{out}/{f}") for f in os.listdir(out) if f.startswith("part-")]
+    assert len(sizes) == 5 and sum(sizes) < 5000 * 10
+    assert read_csv(spark, out, df.schema).exceptAll(df).isEmpty()
+
+
 def test_landed_files_reach_the_table(spark, tmp_path):
     folder = tmp_path / "in" / "d 1" / "Кара 1+2%"
     folder.mkdir(parents=True)
