@@ -2,17 +2,18 @@
 
 Files land whole, as Parquet files of line rows, in ``landing_path``. Every
 micro-batch is parsed with the batch parser (each file carries its own
-header, so a file parses alone) and appends two small parts:
+header, so a file parses alone) and appends two parts:
 
+* ``winners``: its clean rows, of which one per (year, month, region) wins
+  when parts are merged;
 * ``baseline``: per region and month, the sum and count of its base-year
-  extents;
-* ``winners``: per (year, month, region), its winning clean row.
+  extents.
 
 Sums, counts and winners merge in any order. The stored table is worked out
 from them when it is read: anomalies against the baseline of everything
 consumed, upserted into the initial table. So it equals a batch load of all
 consumed lines, and no batch rewrites what earlier ones stored. A batch counts
-once its winners are written, which happens last.
+once both are written.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def merge_baselines(parts: DataFrame) -> DataFrame:
 
 
 def merge_winners(parts: DataFrame) -> DataFrame:
-    return latest_per_key(deal_out(parts, parts.count(), *ICE_KEY), ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
+    # few keys repeat within a part, so rows are dealt out by key before they are sorted
+    return latest_per_key(deal_out(parts.repartition(*ICE_KEY), parts.count(), *ICE_KEY), ICE_KEY, WINNER_ORDER, ["extent_mkm2"]).select(*WINNER_COLS)
 
 
 class IceStreamState:
@@ -51,23 +53,24 @@ class IceStreamState:
         self.initial_target, self.now = initial_target, now
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clean = il.clean_rows(il.classify_lines(batch.select(*ICE_LINES.columns), batch.count())).withColumnRenamed("extent", "extent_mkm2").cache()
-        try:
-            sums = clean.where(F.col("year").between(*BASE_YEARS)).select("region", "month", F.col("extent_mkm2").alias("total"), F.lit(1).cast("long").alias("n"))
-            self.baseline.append(merge_baselines(sums), batch_id)
-            self.winners.append(merge_winners(clean), batch_id)
-        finally:
-            clean.unpersist()
+        clean = il.clean_rows(il.classify_lines(batch.select(*ICE_LINES.columns), batch.count())).withColumnRenamed("extent", "extent_mkm2")
+        stored = self.winners.append(clean.select(*WINNER_COLS), batch_id)
+        sums = stored.where(F.col("year").between(*BASE_YEARS)).select("region", "month", F.col("extent_mkm2").alias("total"), F.lit(1).cast("long").alias("n"))
+        self.baseline.append(merge_baselines(sums), batch_id)
+
+    def last(self) -> int:
+        """The newest batch of which both parts are written, or -1."""
+        return min(self.winners.last(), self.baseline.last())
 
     def compact(self) -> None:
         """Merge the parts so far; call it when reading has become slow."""
-        until = self.winners.last()
+        until = self.last()
         self.baseline.compact(until)
         self.winners.compact(until)
 
     def current_table(self) -> DataFrame:
         """The stored ice table after the last complete batch."""
-        until = self.winners.last()
+        until = self.last()
         winners = self.winners.read(until)
         if winners is None:
             return self.initial_target

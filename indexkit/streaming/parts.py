@@ -21,8 +21,9 @@ class Parts:
     def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
         self.spark, self.path, self.merge = spark, path.rstrip("/"), merge
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_version(rows, f"{self.path}/parts", f"{batch_id:012d}")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's part, unless it is in place; returns it read back."""
+        return self.spark.read.schema(rows.schema).parquet(write_version(rows, f"{self.path}/parts", f"{batch_id:012d}"))
 
     def last(self) -> int:
         """The newest batch with a part, or -1."""

@@ -7,6 +7,8 @@ import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from indexkit.plans.ingest import load_ice
 from indexkit.plans.shipping import load_shipping
 from indexkit.sources.tables import ICE_EXTENT, ICE_LINES, SHIPPING_REPORTS, SHIPPING_STATS
@@ -128,3 +130,14 @@ def test_a_batch_without_winners_does_not_count_yet(spark, tmp_path):
     before = sorted_rows(state.current_table())
     state.baseline.append(state.baseline.read(), 1)  # stopped here
     assert sorted_rows(state.current_table()) == before
+
+
+def test_a_batch_without_a_baseline_does_not_count_yet(spark, tmp_path):
+    from indexkit.streaming.ice_stream import IceStreamState
+
+    rows = [(f, i + 1, line, ts) for f, (lines, ts) in ice_files().items() for i, line in enumerate(lines)]
+    state = IceStreamState(spark, str(tmp_path), spark.createDataFrame([], ICE_EXTENT.schema), NOW)
+    state.apply(spark.createDataFrame(rows, ICE_LINES.schema), 0)
+    before = sorted_rows(state.current_table())
+    state.winners.append(state.winners.read().withColumn("year", F.col("year") + 100), 1)  # stopped here
+    assert sorted_rows(state.current_table()) == before
